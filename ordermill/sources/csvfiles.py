@@ -54,21 +54,21 @@ def order_records_of(lines: DataFrame) -> DataFrame:
     """
     recs = data_records(lines.where(F.col("file_name").startswith(ORDER_FILE_PREFIX)))
     f = F.col("fields")
-    ts_text, qty_text = f.getItem(1), f.getItem(4)
+    ts_text, qty_text = F.get(f, 1), F.get(f, 4)
     ts_ok = ts_text.isNull() | parse_event_time(ts_text).isNotNull()
-    qty_ok = qty_text.isNull() | (qty_text.rlike(_INTEGER) & F.expr("try_cast(fields[4] AS INT)").isNotNull())
+    qty_ok = qty_text.isNull() | (qty_text.rlike(_INTEGER) & qty_text.try_cast("int").isNotNull())
     well_formed = F.coalesce(f.isNotNull() & (F.size(f) == 6) & ts_ok & qty_ok, F.lit(False))
     return recs.select(
         "file_name",
         "line_number",
         "record",
         well_formed.alias("well_formed"),
-        F.when(well_formed, f.getItem(0)).alias("order_id"),
+        F.when(well_formed, F.get(f, 0)).alias("order_id"),
         F.when(well_formed & ts_text.isNotNull(), F.to_timestamp_ntz(ts_text, F.lit(EVENT_TIME_FORMAT))).alias("order_timestamp"),
-        F.when(well_formed, f.getItem(2)).alias("user_id"),
-        F.when(well_formed, f.getItem(3)).alias("product_id"),
+        F.when(well_formed, F.get(f, 2)).alias("user_id"),
+        F.when(well_formed, F.get(f, 3)).alias("product_id"),
         F.when(well_formed, qty_text.cast("int")).alias("quantity"),
-        F.when(well_formed, f.getItem(5)).alias("status"),
+        F.when(well_formed, F.get(f, 5)).alias("status"),
     )
 
 
@@ -85,9 +85,9 @@ def product_records_of(lines: DataFrame) -> DataFrame:
     """
     recs = data_records(lines.where(F.col("file_name") == F.lit(PRODUCT_FILE)))
     f = F.col("fields")
-    price_text = f.getItem(2)
+    price_text = F.get(f, 2)
     price_ok = price_text.isNull() | (
-        price_text.rlike(_PLAIN_DECIMAL) & F.expr("try_cast(fields[2] AS DECIMAL(10,2))").isNotNull()
+        price_text.rlike(_PLAIN_DECIMAL) & price_text.try_cast(schemas.PRICE).isNotNull()
     )
     well_formed = F.coalesce(f.isNotNull() & (F.size(f) == 4) & price_ok, F.lit(False))
     return recs.select(
@@ -95,10 +95,10 @@ def product_records_of(lines: DataFrame) -> DataFrame:
         "line_number",
         "record",
         well_formed.alias("well_formed"),
-        F.when(well_formed, f.getItem(0)).alias("product_id"),
-        F.when(well_formed, f.getItem(1)).alias("product_name"),
+        F.when(well_formed, F.get(f, 0)).alias("product_id"),
+        F.when(well_formed, F.get(f, 1)).alias("product_name"),
         F.when(well_formed, price_text.cast(schemas.PRICE)).alias("price"),
-        F.when(well_formed, f.getItem(3)).alias("category"),
+        F.when(well_formed, F.get(f, 3)).alias("category"),
     )
 
 
