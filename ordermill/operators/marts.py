@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions.money import revenue, rounded_mean
-from ordermill.functions.timeparse import as_date, date_literal, order_date
+from ordermill.functions.timeparse import as_date, date_literal, ntz_literal, order_date
 from ordermill.operators.enrich import conform_to_schema, join_products
 from ordermill.operators.filters import completed_orders, orders_in_days
 
@@ -101,8 +101,21 @@ def first_order_per_user(orders: DataFrame) -> DataFrame:
     )
 
 
-def first_orders_in_days(first_orders: DataFrame, start=None, end=None) -> DataFrame:
-    return orders_in_days(first_orders, start, end)
+def first_orders_in_days(orders: DataFrame, start=None, end=None) -> DataFrame:
+    """First completed orders of users whose first order falls in the inclusive range.
+
+    With a start date only the range is aggregated: a user with an order in
+    the range is new there unless an earlier completed order exists, which
+    a semi-join of the (pruned) earlier history against the range's users
+    decides. A daily run therefore never re-aggregates all history.
+    """
+    kept = completed_orders(orders).where(F.col("order_timestamp").isNotNull() & F.col("user_id").isNotNull())
+    if start is None:
+        return orders_in_days(first_order_per_user(kept), None, end)
+    in_range = orders_in_days(kept, start, end)
+    earlier = kept.where(F.col("order_timestamp") < ntz_literal(as_date(start)))
+    returning = earlier.select("user_id").join(in_range.select("user_id").distinct(), "user_id", "left_semi").distinct()
+    return first_order_per_user(in_range.join(returning, "user_id", "left_anti"))
 
 
 def daily_new_customers(orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> DataFrame:
@@ -112,7 +125,7 @@ def daily_new_customers(orders: DataFrame, products: DataFrame, start=None, end=
     and the product join comes after the choice: a user whose first order
     names an unknown product is never counted.
     """
-    first = first_orders_in_days(first_order_per_user(orders), start, end)
+    first = first_orders_in_days(orders, start, end)
     priced = join_products(first, products, ("price",)).select(order_date().alias("date"), revenue().alias("revenue"))
     agg = priced.groupBy("date").agg(
         F.count(F.lit(1)).alias("new_customer_count"), F.sum("revenue").alias("new_customer_revenue")
@@ -169,6 +182,19 @@ def zero_fill_revenue(revenue_rows: DataFrame, days: DataFrame, created_at=None)
     return conform_to_schema(filled.withColumn("created_at", load_time(created_at)), schemas.DAILY_REVENUE)
 
 
+def zero_revenue_rows(days: DataFrame, created_at=None) -> DataFrame:
+    """A zero revenue row (0.00, 0, 0, 0.00) for each date of ``days``."""
+    zeros = days.select(
+        "date",
+        F.lit(0).cast(schemas.MONEY).alias("total_revenue"),
+        F.lit(0).alias("total_orders"),
+        F.lit(0).alias("total_quantity"),
+        F.lit(0).cast(schemas.PRICE).alias("avg_order_value"),
+        load_time(created_at).alias("created_at"),
+    )
+    return conform_to_schema(zeros, schemas.DAILY_REVENUE)
+
+
 def zero_filled_daily_revenue(orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> DataFrame:
     """Daily revenue for every date of the range; the default range is the span of order dates."""
     if start is None or end is None:
