@@ -106,3 +106,23 @@ def rows_written_report(spark, result: RunResult, start, end) -> DataFrame:
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     data = [(name, d, int(result.rows_written.get(name, {}).get(d, 0))) for name in MART_NAMES for d in days]
     return spark.createDataFrame(data, "mart string, date date, rows_written int")
+
+
+def mart_state(warehouse: Warehouse, day) -> DataFrame:
+    """One row describing the three marts for a date: row counts and the revenue values."""
+    day = as_date(day)
+    on = F.col("date") == date_literal(day)
+    none_money = F.lit(None).cast("decimal(15,2)")
+    none_int = F.lit(None).cast("int")
+    tagged = (
+        warehouse.table("daily_revenue").where(on).select(F.lit("r").alias("m"), "total_revenue", "total_orders")
+        .unionByName(warehouse.table("daily_category_orders").where(on).select(F.lit("c").alias("m"), none_money.alias("total_revenue"), none_int.alias("total_orders")))
+        .unionByName(warehouse.table("daily_new_customers").where(on).select(F.lit("n").alias("m"), none_money.alias("total_revenue"), none_int.alias("total_orders")))
+    )
+    return tagged.agg(
+        F.count_if(F.col("m") == "r").cast("int").alias("revenue_rows"),
+        F.max("total_revenue").alias("total_revenue"),
+        F.max("total_orders").alias("total_orders"),
+        F.count_if(F.col("m") == "c").cast("int").alias("category_rows"),
+        F.count_if(F.col("m") == "n").cast("int").alias("new_customer_rows"),
+    ).select(date_literal(day).alias("date"), "revenue_rows", "total_revenue", "total_orders", "category_rows", "new_customer_rows")

@@ -392,3 +392,34 @@ SELECT order_id, COUNT(*)::BIGINT AS row_count,
        COUNT(DISTINCT (order_id, order_timestamp, user_id, product_id, quantity, status))::BIGINT AS distinct_rows
 FROM order_records GROUP BY order_id HAVING COUNT(*) > 1
 """
+
+
+def run_question_report(
+    spark: SparkSession,
+    data_dir: str,
+    user_id: str = DEFAULT_USER,
+    day: str = DEFAULT_DAY,
+    category: str = DEFAULT_CATEGORY,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    show: bool = True,
+) -> DataFrame:
+    """The four business questions in turn, printed; returns ``(question, answer)`` rows.
+
+    Each answer row is given as JSON text so the four differently shaped
+    answers fit one table.
+    """
+    answers = [
+        ("Q1 user revenue", run_user_revenue(spark, data_dir, user_id)),
+        ("Q2 completed orders on date", run_completed_orders_on_date(spark, data_dir, day)),
+        ("Q3 average daily category orders", run_avg_daily_category_orders(spark, data_dir, category, start, end)),
+        ("Q4 peak acquisition date", run_peak_acquisition_date(spark, data_dir, 1)),
+    ]
+    out = None
+    for question, df in answers:
+        if show:
+            print(question)
+            df.show(truncate=False)
+        part = df.select(F.lit(question).alias("question"), F.to_json(F.struct("*")).alias("answer"))
+        out = part if out is None else out.unionByName(part)
+    return out

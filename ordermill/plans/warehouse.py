@@ -164,19 +164,36 @@ class Warehouse:
             raise ValueError(f"rows outside {start}..{end}: {sorted(outside)[:3]}")
         if counts:
             with self._dynamic_overwrite():
-                stable.write.insertInto(f"{self.database}.{table}", overwrite=True)
+                self._clustered(table, stable).write.insertInto(f"{self.database}.{table}", overwrite=True)
         for day in self.partitions(table):
             if start <= day <= end and day not in counts:
                 self.clear_date(table, day)
         return counts
 
+    @staticmethod
+    def _clustered(table: str, rows: DataFrame) -> DataFrame:
+        """Rows arranged so each partition folder gets few, well-filled files.
+
+        A mart holds a handful of rows per date, so one task writes each
+        date. The order table is range-partitioned by time instead: tasks
+        get balanced, contiguous time ranges (a busy day spreads over several
+        tasks), and files come out sorted by time, which tightens the row-group
+        statistics that time filters skip on.
+        """
+        part = _PARTITION_COLUMN.get(table)
+        if part is None:
+            return rows
+        if table == ORDER_TABLE:
+            return rows.repartitionByRange("order_date", "order_timestamp", "order_id")
+        return rows.repartition(part)
+
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.select(*_insert_order(table)).write.insertInto(f"{self.database}.{table}", overwrite=False)
+        self._clustered(table, rows.select(*_insert_order(table))).write.insertInto(f"{self.database}.{table}", overwrite=False)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a whole table; safe when ``rows`` is computed from the table itself."""
         stable = rows.select(*_insert_order(table)).checkpoint(eager=True)
-        stable.write.insertInto(f"{self.database}.{table}", overwrite=True)
+        self._clustered(table, stable).write.insertInto(f"{self.database}.{table}", overwrite=True)
 
     # -- source tables ------------------------------------------------------------
 
