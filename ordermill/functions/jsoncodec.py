@@ -38,10 +38,23 @@ def is_json_object(text: Column, schema: StructType = ORDER_EVENT) -> Column:
 
 
 def decode_fields(text: Column, schema: StructType = ORDER_EVENT) -> Column:
-    """The payload as a struct of ``schema``; all-null unless a complete JSON object."""
-    typed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    """The payload as a struct of ``schema``; all-null unless a complete JSON object.
+
+    One typed parse per message. Only a message the parser flags (a broken
+    document, or a field of the wrong type) is parsed a second time, as
+    text, to tell the two apart; the ``CASE`` evaluates that probe for those
+    rare rows only.
+    """
+    with_flag = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
+    typed = F.from_json(text, with_flag, _JSON_READ)
+    fields = F.struct(*[typed[f.name].alias(f.name) for f in schema.fields])
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(text, schema), typed).otherwise(nulls)
+    return (
+        F.when(typed.isNull(), nulls)
+        .when(typed[_CORRUPT].isNull(), fields)
+        .when(is_json_object(text, schema), fields)
+        .otherwise(nulls)
+    )
 
 
 def decode_order_events(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

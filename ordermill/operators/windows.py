@@ -14,20 +14,33 @@ from ordermill.functions.jsoncodec import decode_fields, is_json_object, payload
 from ordermill.functions.timeparse import parse_event_time
 
 
-def windowed_order_counts(events: DataFrame, size: str = "1 minute") -> DataFrame:
+def windowed_order_counts(events: DataFrame, size: str = "1 minute", watermark: str | None = None) -> DataFrame:
     """Orders per product per tumbling event-time window, every status counted.
 
     Windows are aligned to whole multiples of ``size`` from the epoch in
     UTC. Rows without an event time are dropped; a null product is a group of
     its own; ``order_count`` counts non-null order ids. The aggregation is
     partial per task, so a product holding a tenth of all events adds one
-    row per task and window to the shuffle.
+    row per task and window to the shuffle. ``watermark`` declares how late
+    an event may arrive when ``events`` is a stream.
+
+    Rows without an event time are parked at the epoch and dropped after the
+    aggregation, through a flag aggregated alongside the count. A filter on
+    the time itself would be pushed below the payload decoding and parse
+    every payload a second time.
     """
-    timed = events.where(F.col("order_timestamp").isNotNull())
-    counts = timed.groupBy(F.window("order_timestamp", size).alias("window"), "product_id").agg(
-        F.count("order_id").alias("order_count")
+    prepared = events.select(
+        F.coalesce(F.col("order_timestamp"), F.lit(0).cast("timestamp")).alias("event_time"),
+        F.col("order_timestamp").isNotNull().alias("has_time"),
+        "product_id",
+        "order_id",
+    )
+    if watermark:
+        prepared = prepared.withWatermark("event_time", watermark)
+    counts = prepared.groupBy(F.window("event_time", size).alias("window"), "product_id").agg(
+        F.count("order_id").alias("order_count"), F.max("has_time").alias("timed")
     )
-    return counts.select(
+    return counts.where("timed").select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "product_id",

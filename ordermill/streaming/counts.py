@@ -32,8 +32,7 @@ KEY = ["window_start", "product_id"]
 
 def windowed_count_stream(records: DataFrame, size: str = "1 minute", watermark: str = "2 minutes") -> DataFrame:
     """Decode topic records and count orders per window and product, with a watermark."""
-    events = decode_order_events(records, keep=())
-    return windowed_order_counts(events.withWatermark("order_timestamp", watermark), size)
+    return windowed_order_counts(decode_order_events(records, keep=()), size, watermark)
 
 
 class ResultTable:
