@@ -99,8 +99,30 @@ def merged_orders(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_orders(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert the valid incoming lines into the order table by order id; returns the new table."""
+    """Upsert the valid incoming lines into the order table by order id; returns the new table.
+
+    Only the order-date partitions that hold a replaced row or receive an
+    incoming row are rewritten (a dynamic partition overwrite); every other
+    day of the table is left as it is. The rewritten days are checkpointed
+    first, because they are computed from the partitions being replaced.
+    """
     warehouse.ensure((ORDER_TABLE,))
-    result = merged_orders(warehouse.orders(), incoming_orders(lines))
-    warehouse.replace(ORDER_TABLE, Warehouse.with_order_date(result))
+    incoming = Warehouse.with_order_date(incoming_orders(lines)).checkpoint(eager=True)
+    current = warehouse.table(ORDER_TABLE)
+    replaced_days = current.join(incoming.select("order_id"), on="order_id", how="left_semi").select("order_date")
+    touched = {r[0] for r in replaced_days.union(incoming.select("order_date")).distinct().collect()}
+    if None in touched:
+        # Rows without a time live in the default partition, which a dynamic
+        # overwrite cannot empty; rewrite the whole table instead.
+        warehouse.replace(ORDER_TABLE, Warehouse.with_order_date(merged_orders(warehouse.orders(), incoming)))
+        return warehouse.orders()
+    days = sorted(touched)
+    if days:
+        in_days = F.col("order_date").isin(days)
+        kept = current.where(in_days).join(incoming.select("order_id"), on="order_id", how="left_anti")
+        rewritten = kept.unionByName(incoming.select(*kept.columns))
+        written = warehouse.overwrite_partitions(ORDER_TABLE, rewritten)
+        for day in days:
+            if day not in written:
+                warehouse.clear_date(ORDER_TABLE, day)
     return warehouse.orders()

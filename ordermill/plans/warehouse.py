@@ -170,6 +170,20 @@ class Warehouse:
                 self.clear_date(table, day)
         return counts
 
+    def overwrite_partitions(self, table: str, rows: DataFrame) -> set:
+        """Replace exactly the partitions present in ``rows`` (dynamic overwrite).
+
+        The rows are checkpointed first, so they may be computed from the
+        partitions they replace. Returns the partition values written.
+        """
+        part = _PARTITION_COLUMN[table]
+        stable = rows.select(*_insert_order(table)).checkpoint(eager=True)
+        written = {r[0] for r in stable.select(part).distinct().collect()}
+        if written:
+            with self._dynamic_overwrite():
+                self._clustered(table, stable).write.insertInto(f"{self.database}.{table}", overwrite=True)
+        return written
+
     @staticmethod
     def _clustered(table: str, rows: DataFrame) -> DataFrame:
         """Rows arranged so each partition folder gets few, well-filled files.

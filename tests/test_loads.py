@@ -70,3 +70,18 @@ def test_merge_is_idempotent(spark, warehouse):
     o02 = [r for r in first if r[0] == "O02"]
     assert o02 == [("O02", dt.datetime(2024, 1, 5, 11, 0), "U1", "P2", 4, "COMPLETE")]
     assert canonical(loads.merge_orders(warehouse, lines(spark, BAD)).collect()) == first
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merge_of_stored_files_matches_formula(spark, data_root, workdir, scale):
+    from ordermill.sources.tables import read_csv_lines, read_orders, read_products
+
+    path = f"{data_root}/{scale}"
+    orders, lines_df = read_orders(spark, path), read_csv_lines(spark, path)
+    wh = Warehouse(spark, workdir)
+    seed_source_tables(wh, orders, read_products(spark, path))
+    got = canonical(loads.merge_orders(wh, lines_df).collect())
+    incoming = {r["order_id"]: r for r in loads.incoming_orders(lines_df).collect()}
+    expected = [r for r in orders.collect() if r["order_id"] not in incoming] + list(incoming.values())
+    assert got == canonical(expected)
+    assert canonical(loads.merge_orders(wh, lines_df).collect()) == got
