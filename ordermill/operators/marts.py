@@ -202,3 +202,27 @@ def zero_filled_daily_revenue(orders: DataFrame, products: DataFrame, start=None
     else:
         days = calendar(orders.sparkSession, as_date(start), as_date(end))
     return zero_fill_revenue(daily_revenue(orders, products, start, end), days, created_at)
+
+
+def monthly_rollup(revenue_rows: DataFrame, new_customer_rows: DataFrame) -> DataFrame:
+    """Month totals from daily revenue and new-customer rows (months with revenue rows)."""
+    month = F.trunc("date", "month").alias("month")
+    rev = revenue_rows.groupBy(month).agg(
+        F.sum("total_revenue").cast("decimal(25,2)").alias("total_revenue"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_quantity").alias("total_quantity"),
+    )
+    new = new_customer_rows.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.sum("new_customer_count").alias("new_customers"),
+        F.sum("new_customer_revenue").cast("decimal(25,2)").alias("new_customer_revenue"),
+    )
+    joined = rev.join(new, on="month", how="left")
+    return joined.select(
+        "month",
+        "total_revenue",
+        "total_orders",
+        "total_quantity",
+        rounded_mean(F.col("total_revenue"), F.col("total_orders"), 10).alias("avg_order_value"),
+        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
+        "new_customer_revenue",
+    )

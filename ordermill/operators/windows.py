@@ -66,3 +66,32 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
         .when(event_time.isNull(), F.lit("bad_time"))
     )
     return messages.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def event_time_lag(messages: DataFrame, watermark_seconds: int = 120) -> DataFrame:
+    """Per day of event time: messages, those later than the watermark, and lag percentiles."""
+    text = decode_fields(payload_text(F.col("value"))).getField("order_timestamp")
+    lagged = messages.select(parse_event_time(text).alias("event_time"), F.col("timestamp").alias("broker_time")).select(
+        F.to_date(F.col("event_time")).alias("date"),
+        (F.unix_micros("broker_time") - F.unix_micros("event_time")).alias("lag_us"),
+    )
+    # Rows without an event time have no lag and form the null-date group,
+    # dropped through its zero count (see windowed_order_counts for why).
+    lag_s = F.col("lag_us") / F.lit(1_000_000)
+    stats = lagged.groupBy("date").agg(
+        F.count("lag_us").alias("messages"),
+        F.count_if(F.col("lag_us") > F.lit(watermark_seconds * 1_000_000)).alias("later_than_watermark"),
+        F.percentile_approx(lag_s, [0.5, 0.95, 0.99], 10000).alias("p"),
+        F.min(lag_s).alias("min_lag_seconds"),
+        F.max(lag_s).alias("max_lag_seconds"),
+    )
+    return stats.where(F.col("messages") > 0).select(
+        "date",
+        "messages",
+        "later_than_watermark",
+        F.col("p")[0].alias("p50_lag_seconds"),
+        F.col("p")[1].alias("p95_lag_seconds"),
+        F.col("p")[2].alias("p99_lag_seconds"),
+        "min_lag_seconds",
+        "max_lag_seconds",
+    )

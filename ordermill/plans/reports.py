@@ -423,3 +423,26 @@ def run_question_report(
         part = df.select(F.lit(question).alias("question"), F.to_json(F.struct("*")).alias("answer"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def run_monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-level revenue, orders, units, average order value and new customers.
+
+    Rolled up from the daily revenue and new-customer rows (one row per day
+    each), so the month totals agree with the marts by construction.
+    """
+    orders, products = read_orders(spark, data_dir), read_products(spark, data_dir)
+    return marts.monthly_rollup(marts.daily_revenue(orders, products), marts.daily_new_customers(orders, products))
+
+
+MONTHLY_REVENUE_ROLLUP_SQL = f"""
+WITH r AS ({DAILY_REVENUE_SQL}), n AS ({DAILY_NEW_CUSTOMERS_SQL}),
+rm AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, SUM(total_revenue) AS rev, SUM(total_orders) AS n_orders,
+              SUM(total_quantity) AS qty FROM r GROUP BY 1),
+nm AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, SUM(new_customer_count) AS nc, SUM(new_customer_revenue) AS ncr
+       FROM n GROUP BY 1)
+SELECT rm.month, CAST(rev AS DECIMAL(25,2)) AS total_revenue, CAST(n_orders AS BIGINT) AS total_orders,
+       CAST(qty AS BIGINT) AS total_quantity, {_round_sql("rev", "n_orders", 10)} AS avg_order_value,
+       CAST(coalesce(nc, 0) AS BIGINT) AS new_customers, CAST(ncr AS DECIMAL(25,2)) AS new_customer_revenue
+FROM rm LEFT JOIN nm ON rm.month = nm.month
+"""

@@ -93,3 +93,17 @@ SELECT "partition", "offset",
 FROM m)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+
+def run_event_time_lag(spark: SparkSession, data_dir: str, watermark_seconds: int = 120) -> DataFrame:
+    """How late order events reach the topic, per day of event time.
+
+    For decodable messages: broker time minus event time in seconds
+    (negative when the producer's clock runs ahead). Per day: the message
+    count, how many lag more than the stream's watermark delay, and the
+    approximate median, 95th and 99th percentile and exact extremes of the
+    lag. The percentiles are mergeable sketches with bounded memory per day.
+    """
+    from ordermill.operators.windows import event_time_lag
+
+    return event_time_lag(read_topic_records(spark, data_dir), watermark_seconds)

@@ -40,6 +40,7 @@ CASES = [
     (reports, "order_row_violations"),
     (reports, "product_row_violations"),
     (reports, "duplicate_order_ids"),
+    (reports, "monthly_revenue_rollup"),
     (topic_reports, "order_event_decode"),
     (topic_reports, "event_time_parse"),
     (topic_reports, "windowed_order_counts"),
@@ -80,3 +81,25 @@ def test_approximate_distinct_customers(spark, scale):
     assert set(approx) == set(exact)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_event_time_lag_against_exact_values(spark, scale):
+    from ordermill.plans import topic_reports
+
+    path, con = scale
+    got = {r["date"]: r for r in topic_reports.run_event_time_lag(spark, path).collect()}
+    event_time = {(r["partition"], r["offset"]): r["order_timestamp"] for r in topic_reports.run_order_event_decode(spark, path).collect()}
+    lags: dict = {}
+    for part, off, broker in con.sql('SELECT "partition", "offset", "timestamp" FROM order_messages').fetchall():
+        t = event_time[(part, off)]
+        if t is not None:
+            lags.setdefault(t.date(), []).append((broker.replace(tzinfo=None) - t.replace(tzinfo=None)).total_seconds())
+    assert set(got) == set(lags)
+    for day, values in lags.items():
+        row, ordered = got[day], sorted(values)
+        assert row["messages"] == len(values)
+        assert row["later_than_watermark"] == sum(v > 120 for v in values)
+        assert abs(row["min_lag_seconds"] - ordered[0]) < 1e-6 and abs(row["max_lag_seconds"] - ordered[-1]) < 1e-6
+        # With this accuracy the sketch is exact at these sizes: a value of the data at the requested rank.
+        k = max(0, -(-len(ordered) // 2) - 1)
+        assert abs(row["p50_lag_seconds"] - ordered[k]) < 1e-6
