@@ -18,8 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma is outside quotes when an even number of quotes follows it.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma is outside quotes when an even number of quotes follows it. The
+# quantifiers are possessive: quotes and other characters never overlap, so
+# nothing is lost, and each comma costs one linear scan instead of
+# backtracking through the rest of the record.
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 # A quoted run: opening quote, text or doubled quotes, closing quote.
 _QUOTED_RUN = r'"((?:[^"]|"")*+)"'
 _BOM = "\ufeff"
@@ -53,5 +56,11 @@ def unquote(field: Column) -> Column:
 
 
 def parsed_fields(record: Column) -> Column:
-    """Field values of a well-quoted record, or null when its quotes do not balance."""
-    return F.when(quotes_balanced(record), F.transform(split_fields(record), unquote))
+    """Field values of a well-quoted record, or null when its quotes do not balance.
+
+    Records without any quote (nearly all of them) take a plain split on
+    commas; only quoted records go through the quote-aware split.
+    """
+    plain = F.transform(F.split(record, ",", -1), lambda f: F.when(f != F.lit(""), f))
+    quoted = F.when(quotes_balanced(record), F.transform(split_fields(record), unquote))
+    return F.when(F.instr(record, '"') == 0, plain).otherwise(quoted)
