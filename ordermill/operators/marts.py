@@ -125,8 +125,12 @@ def daily_new_customers(orders: DataFrame, products: DataFrame, start=None, end=
     and the product join comes after the choice: a user whose first order
     names an unknown product is never counted.
     """
-    first = first_orders_in_days(orders, start, end)
-    priced = join_products(first, products, ("price",)).select(order_date().alias("date"), revenue().alias("revenue"))
+    return new_customers_from_first_orders(first_orders_in_days(orders, start, end), products, created_at)
+
+
+def new_customers_from_first_orders(first_orders: DataFrame, products: DataFrame, created_at=None) -> DataFrame:
+    """New-customer mart rows from users' first orders: count and first-order revenue per date."""
+    priced = join_products(first_orders, products, ("price",)).select(order_date().alias("date"), revenue().alias("revenue"))
     agg = priced.groupBy("date").agg(
         F.count(F.lit(1)).alias("new_customer_count"), F.sum("revenue").alias("new_customer_revenue")
     )

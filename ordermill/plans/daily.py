@@ -19,6 +19,7 @@ from ordermill.functions.timeparse import as_date, date_literal
 from ordermill.operators import marts
 from ordermill.operators.quality import enforce_gate, revenue_quality_gate
 from ordermill.operators.summary import daily_summary
+from ordermill.plans import first_orders
 from ordermill.plans.warehouse import Warehouse
 
 MART_NAMES = ("daily_revenue", "daily_category_orders", "daily_new_customers")
@@ -41,6 +42,23 @@ def mart_rows(orders: DataFrame, products: DataFrame, start, end, created_at=Non
     }
 
 
+def new_customer_rows(warehouse: Warehouse, orders: DataFrame, products: DataFrame, start, end, created_at=None) -> DataFrame:
+    """New-customer mart rows for a range, from the warehouse's first-order table.
+
+    The table is brought up to date with the range's orders first, so a
+    daily run reads one day of orders instead of all history.
+    """
+    first_orders.update(warehouse, orders, start, end)
+    chosen = first_orders.first_orders_between(warehouse, start, end)
+    return marts.new_customers_from_first_orders(chosen, products, created_at)
+
+
+def warehouse_mart_rows(warehouse: Warehouse, orders: DataFrame, products: DataFrame, start, end, created_at=None) -> dict[str, DataFrame]:
+    rows = mart_rows(orders, products, start, end, created_at)
+    rows["daily_new_customers"] = new_customer_rows(warehouse, orders, products, start, end, created_at)
+    return rows
+
+
 def summary_for(warehouse: Warehouse, start, end) -> DataFrame:
     """The daily report for each date of a range, read back from the marts."""
     spark = warehouse.spark
@@ -65,7 +83,7 @@ def daily_run(warehouse: Warehouse, orders: DataFrame, products: DataFrame, day,
     day = as_date(day)
     warehouse.ensure_marts()
     written: dict[str, dict[dt.date, int]] = {}
-    for name, rows in mart_rows(orders, products, day, day, created_at).items():
+    for name, rows in warehouse_mart_rows(warehouse, orders, products, day, day, created_at).items():
         warehouse.overwrite_date(name, rows, day)
         written[name] = {day: warehouse.table(name).where(F.col("date") == date_literal(day)).count()}
     enforce_gate(revenue_quality_gate(warehouse.table("daily_revenue"), day), f"daily_revenue for {day}")
@@ -95,7 +113,7 @@ def backfill(warehouse: Warehouse, orders: DataFrame, products: DataFrame, start
     start, end = as_date(start), as_date(end)
     warehouse.ensure_marts()
     written: dict[str, dict[dt.date, int]] = {}
-    for name, rows in mart_rows(orders, products, start, end, created_at).items():
+    for name, rows in warehouse_mart_rows(warehouse, orders, products, start, end, created_at).items():
         written[name] = warehouse.overwrite_dates(name, rows, start, end)
     return RunResult(summary_for(warehouse, start, end), written)
 

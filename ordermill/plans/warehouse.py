@@ -33,15 +33,33 @@ from ordermill.functions.timeparse import as_date
 
 ORDER_TABLE = "orders"
 PRODUCT_TABLE = "products"
+FIRST_ORDERS_TABLE = "first_orders"
 ORDER_TABLE_SCHEMA = StructType(list(schemas.ORDERS.fields) + [StructField("order_date", schemas.DateType())])
+FIRST_ORDERS_SCHEMA = StructType(
+    [
+        StructField("user_id", schemas.StringType()),
+        StructField("order_id", schemas.StringType()),
+        StructField("order_timestamp", schemas.TimestampNTZType()),
+        StructField("product_id", schemas.StringType()),
+        StructField("quantity", schemas.IntegerType()),
+        StructField("status", schemas.StringType()),
+        StructField("first_date", schemas.DateType()),
+    ]
+)
 
 _PARTITION_COLUMN = {
     "daily_revenue": "date",
     "daily_category_orders": "date",
     "daily_new_customers": "date",
     ORDER_TABLE: "order_date",
+    FIRST_ORDERS_TABLE: "first_date",
+}
+_SCHEMAS = {
+    **schemas.MARTS,
+    ORDER_TABLE: ORDER_TABLE_SCHEMA,
+    PRODUCT_TABLE: schemas.PRODUCTS,
+    FIRST_ORDERS_TABLE: FIRST_ORDERS_SCHEMA,
 }
-_SCHEMAS = {**schemas.MARTS, ORDER_TABLE: ORDER_TABLE_SCHEMA, PRODUCT_TABLE: schemas.PRODUCTS}
 
 
 def _insert_order(table: str) -> list[str]:
@@ -189,7 +207,8 @@ class Warehouse:
         """Rows arranged so each partition folder gets few, well-filled files.
 
         A mart holds a handful of rows per date, so one task writes each
-        date. The order table is range-partitioned by time instead: tasks
+        date. The order and first-order tables are range-partitioned instead
+        (by time, and by date and user): tasks
         get balanced, contiguous time ranges (a busy day spreads over several
         tasks), and files come out sorted by time, which tightens the row-group
         statistics that time filters skip on.
@@ -199,6 +218,8 @@ class Warehouse:
             return rows
         if table == ORDER_TABLE:
             return rows.repartitionByRange("order_date", "order_timestamp", "order_id")
+        if table == FIRST_ORDERS_TABLE:
+            return rows.repartitionByRange("first_date", "user_id")
         return rows.repartition(part)
 
     def append(self, table: str, rows: DataFrame) -> None:
