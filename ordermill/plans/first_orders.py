@@ -8,8 +8,8 @@ its date, and each run folds in only the orders of its own date range:
 * users already acquired before the range are found with a semi-join of the
   table's user ids against the range's users (no shuffle of the table when
   the range's users are few);
-* only partitions from the range's start onwards are rewritten, since a
-  user's first order can only move earlier, never before the range;
+* only the range's partitions are rewritten, plus the later partitions of
+  users whose first order moves into the range;
 * a user whose recorded first order fell in the range but whose orders there
   were withdrawn is looked up again in the history after the range, and
   only then.
@@ -32,9 +32,6 @@ from ordermill.operators.filters import completed_orders
 from ordermill.operators.marts import first_order_per_user
 from ordermill.plans.warehouse import FIRST_ORDERS_TABLE, Warehouse
 
-LAST_DAY = dt.date(9999, 12, 31)
-
-
 def _with_first_date(first: DataFrame) -> DataFrame:
     return first.withColumn("first_date", F.to_date("order_timestamp"))
 
@@ -65,23 +62,37 @@ def update(warehouse: Warehouse, orders: DataFrame, start, end) -> None:
     timed = _timed(orders)
     range_start, range_end = ntz_literal(start), ntz_literal(end + dt.timedelta(days=1))
     in_range = timed.where((F.col("order_timestamp") >= range_start) & (F.col("order_timestamp") < range_end))
-    range_first = first_order_per_user(in_range)
+    range_first = first_order_per_user(in_range).checkpoint(eager=True)
     range_users = range_first.select("user_id")
     acquired_before = (
         state.where(F.col("first_date") < date_literal(start)).select("user_id").join(range_users, "user_id", "left_semi")
     )
     candidates = range_first.join(acquired_before, "user_id", "left_anti").select(*cols)
-    tail = state.where(F.col("first_date") >= date_literal(start))
-    later = tail.where(F.col("first_date") > date_literal(end)).select(*cols)
-    withdrawn = tail.where(F.col("first_date") <= date_literal(end)).select("user_id").join(range_users, "user_id", "left_anti")
-    parts = [candidates, later]
+    in_range_dates = (F.col("first_date") >= date_literal(start)) & (F.col("first_date") <= date_literal(end))
+    after_range = F.col("first_date") > date_literal(end)
+    # Users recorded as acquired after the range who ordered in it move into it.
+    moved = state.where(after_range).select("user_id", "first_date").join(range_users, "user_id", "left_semi")
+    rewrite_later = {r[0] for r in moved.select("first_date").distinct().collect()}
+    parts = [candidates]
+    # Users recorded as acquired in the range whose orders there are gone.
+    withdrawn = state.where(in_range_dates).select("user_id").join(range_users, "user_id", "left_anti")
     if withdrawn.limit(1).count():
         after = timed.where(F.col("order_timestamp") >= range_end).join(withdrawn, "user_id", "left_semi")
-        parts.append(first_order_per_user(after).select(*cols))
+        found = _with_first_date(first_order_per_user(after)).checkpoint(eager=True)
+        rewrite_later |= {r[0] for r in found.select("first_date").distinct().collect()}
+        parts.append(found.select(*cols))
+    if rewrite_later:
+        kept = state.where(F.col("first_date").isin(sorted(rewrite_later))).join(moved.select("user_id"), "user_id", "left_anti")
+        parts.append(kept.select(*cols))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    warehouse.overwrite_dates(FIRST_ORDERS_TABLE, _with_first_date(first_order_per_user(merged)), start, LAST_DAY)
+    rows = _with_first_date(first_order_per_user(merged))
+    days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)} | rewrite_later
+    written = warehouse.overwrite_partitions(FIRST_ORDERS_TABLE, rows)
+    present = set(warehouse.partitions(FIRST_ORDERS_TABLE))
+    for day in sorted((days & present) - written):
+        warehouse.clear_date(FIRST_ORDERS_TABLE, day)
 
 
 def first_orders_between(warehouse: Warehouse, start, end) -> DataFrame:
