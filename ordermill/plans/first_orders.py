@@ -89,7 +89,7 @@ def update(warehouse: Warehouse, orders: DataFrame, start, end) -> None:
         merged = merged.unionByName(p)
     rows = _with_first_date(first_order_per_user(merged))
     days = {start + dt.timedelta(days=i) for i in range((end - start).days + 1)} | rewrite_later
-    written = warehouse.overwrite_partitions(FIRST_ORDERS_TABLE, rows)
+    written = warehouse.overwrite_partitions(FIRST_ORDERS_TABLE, rows, cluster=False)
     present = set(warehouse.partitions(FIRST_ORDERS_TABLE))
     for day in sorted((days & present) - written):
         warehouse.clear_date(FIRST_ORDERS_TABLE, day)

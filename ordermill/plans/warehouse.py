@@ -188,18 +188,22 @@ class Warehouse:
                 self.clear_date(table, day)
         return counts
 
-    def overwrite_partitions(self, table: str, rows: DataFrame) -> set:
+    def overwrite_partitions(self, table: str, rows: DataFrame, cluster: bool = True) -> set:
         """Replace exactly the partitions present in ``rows`` (dynamic overwrite).
 
         The rows are checkpointed first, so they may be computed from the
-        partitions they replace. Returns the partition values written.
+        partitions they replace. ``cluster=False`` writes the rows as they
+        are partitioned already, for small incremental rewrites where an
+        extra shuffle (and the sampling of a range partitioning) costs more
+        than it saves. Returns the partition values written.
         """
         part = _PARTITION_COLUMN[table]
         stable = rows.select(*_insert_order(table)).checkpoint(eager=True)
         written = {r[0] for r in stable.select(part).distinct().collect()}
         if written:
+            out = self._clustered(table, stable) if cluster else stable
             with self._dynamic_overwrite():
-                self._clustered(table, stable).write.insertInto(f"{self.database}.{table}", overwrite=True)
+                out.write.insertInto(f"{self.database}.{table}", overwrite=True)
         return written
 
     @staticmethod
