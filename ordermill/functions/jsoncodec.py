@@ -37,24 +37,28 @@ def is_json_object(text: Column, schema: StructType = ORDER_EVENT) -> Column:
     return F.coalesce(probe.isNotNull() & probe[_CORRUPT].isNull(), F.lit(False))
 
 
-def decode_fields(text: Column, schema: StructType = ORDER_EVENT) -> Column:
-    """The payload as a struct of ``schema``; all-null unless a complete JSON object.
+def typed_payload(text: Column, schema: StructType = ORDER_EVENT) -> Column:
+    """One typed parse of the payload, with the parser's corrupt-record flag."""
+    with_flag = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
+    return F.from_json(text, with_flag, _JSON_READ)
+
 
-    One typed parse per message. Only a message the parser flags (a broken
-    document, or a field of the wrong type) is parsed a second time, as
-    text, to tell the two apart; the ``CASE`` evaluates that probe for those
-    rare rows only.
+def complete_object(typed: Column, text: Column, schema: StructType = ORDER_EVENT) -> Column:
+    """Whether the payload is a complete JSON object, from its typed parse.
+
+    Only a message the typed parse flags (a broken document, or a field of
+    the wrong type) is parsed a second time, as text, to tell the two
+    apart; the ``CASE`` evaluates that probe for those rare rows only.
     """
-    with_flag = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
-    typed = F.from_json(text, with_flag, _JSON_READ)
+    return F.when(typed.isNull(), F.lit(False)).when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(text, schema))
+
+
+def decode_fields(text: Column, schema: StructType = ORDER_EVENT) -> Column:
+    """The payload as a struct of ``schema``; all-null unless a complete JSON object."""
+    typed = typed_payload(text, schema)
     fields = F.struct(*[typed[f.name].alias(f.name) for f in schema.fields])
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return (
-        F.when(typed.isNull(), nulls)
-        .when(typed[_CORRUPT].isNull(), fields)
-        .when(is_json_object(text, schema), fields)
-        .otherwise(nulls)
-    )
+    return F.when(complete_object(typed, text, schema), fields).otherwise(nulls)
 
 
 def decode_order_events(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

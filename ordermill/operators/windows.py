@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.jsoncodec import decode_fields, is_json_object, payload_text
+from ordermill.functions.jsoncodec import complete_object, decode_fields, payload_text, typed_payload
 from ordermill.functions.timeparse import parse_event_time
 
 
@@ -57,15 +57,27 @@ def event_time_text(messages: DataFrame) -> DataFrame:
 
 
 def undecodable_messages(messages: DataFrame) -> DataFrame:
-    """Messages a window count cannot use, with why: no payload, not JSON, or no event time."""
-    text = payload_text(F.col("value"))
-    event_time = parse_event_time(decode_fields(text).getField("order_timestamp"))
+    """Messages a window count cannot use, with why: no payload, not JSON, or no event time.
+
+    The payload is parsed once into a column of its own, which the reason
+    then reads twice (object check and event time); Catalyst keeps such an
+    expensive column in its own projection instead of copying it into each use.
+    """
+    parsed = messages.select(
+        "partition", "offset", "value", typed_payload(payload_text(F.col("value"))).alias("typed")
+    )
+    is_object = complete_object(F.col("typed"), payload_text(F.col("value")))
+    event_time = parse_event_time(F.when(is_object, F.col("typed.order_timestamp")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("no_payload"))
-        .when(~is_json_object(text), F.lit("not_json"))
+        .when(~is_object, F.lit("not_json"))
         .when(event_time.isNull(), F.lit("bad_time"))
     )
-    return messages.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Zero or one row per message: exploding a one-element array with the
+    # nulls filtered out keeps the reason in a single expression. A filter on
+    # the reason would be pushed below the parse and run it again.
+    one_or_none = F.filter(F.array(reason), lambda r: r.isNotNull())
+    return parsed.select("partition", "offset", F.explode(one_or_none).alias("reason"))
 
 
 def event_time_lag(messages: DataFrame, watermark_seconds: int = 120) -> DataFrame:
