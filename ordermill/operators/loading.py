@@ -20,7 +20,8 @@ INVALID = "invalid"
 DUPLICATE = "duplicate"
 
 
-def _outcomes(records: DataFrame, key: str, rules) -> DataFrame:
+def _outcomes(records: DataFrame, key: str, rules, among_parsed: bool = False) -> DataFrame:
+    """Outcome per line; the key check counts good lines, or every parsed line."""
     invalid = any_rule_broken(rules)
     judged = records.withColumn(
         "_stage", F.when(~F.col("well_formed"), F.lit(UNPARSABLE)).when(invalid, F.lit(INVALID)).otherwise(F.lit("good"))
@@ -30,11 +31,12 @@ def _outcomes(records: DataFrame, key: str, rules) -> DataFrame:
     # count is an aggregate (partial per task), so even one id repeated on a
     # third of all lines is counted without gathering its lines in one place.
     good = F.col("_stage") == "good"
-    spread_key = F.when(good, F.col(key)).otherwise(
+    counted = (F.col("well_formed") & F.col(key).isNotNull()) if among_parsed else good
+    spread_key = F.when(counted, F.col(key)).otherwise(
         F.concat(F.lit("\u0001"), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))
     )
     keyed = judged.withColumn("_key", spread_key)
-    counts = keyed.where(good).groupBy("_key").agg(F.count(F.lit(1)).alias("_good"))
+    counts = keyed.where(counted).groupBy("_key").agg(F.count(F.lit(1)).alias("_good"))
     joined = keyed.join(counts, on="_key", how="left")
     return joined.withColumn(
         "outcome",
@@ -58,6 +60,21 @@ def product_line_outcomes(lines: DataFrame) -> DataFrame:
     return _outcomes(product_records_of(lines), "product_id", product_rules())
 
 
+def reload_order_outcomes(lines: DataFrame) -> DataFrame:
+    """Order-file lines judged for a whole-table reload.
+
+    As :func:`order_line_outcomes`, except that the key must be unique among
+    all parsed lines: a good line sharing its order id with an invalid line
+    is a duplicate too.
+    """
+    return _outcomes(order_records_of(lines), "order_id", order_rules(), among_parsed=True)
+
+
+def reload_product_outcomes(lines: DataFrame) -> DataFrame:
+    """Product-list lines judged for a whole-table reload (key unique among parsed lines)."""
+    return _outcomes(product_records_of(lines), "product_id", product_rules(), among_parsed=True)
+
+
 def load_validation(outcomes: DataFrame) -> DataFrame:
     """One row ``(loaded, data_lines, bad_lines)``: is an all-or-nothing load valid?"""
     return outcomes.agg(

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.operators.loading import DUPLICATE, LOADED, load_validation, order_line_outcomes, product_line_outcomes
+from ordermill.operators.loading import (
+    DUPLICATE,
+    LOADED,
+    load_validation,
+    order_line_outcomes,
+    product_line_outcomes,
+    reload_order_outcomes,
+    reload_product_outcomes,
+)
 from ordermill.plans.warehouse import ORDER_TABLE, PRODUCT_TABLE, Warehouse
 
 QUARANTINE_TABLE = "order_quarantine"
@@ -43,13 +51,13 @@ def reload_orders(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     checkpointed, so the validation and the write read the same result.
     """
     return _validated_reload(
-        warehouse, ORDER_TABLE, order_line_outcomes(lines), schemas.ORDER_COLUMNS, Warehouse.with_order_date
+        warehouse, ORDER_TABLE, reload_order_outcomes(lines), schemas.ORDER_COLUMNS, Warehouse.with_order_date
     )
 
 
 def reload_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the product table from ``products.csv`` if every line is good."""
-    return _validated_reload(warehouse, PRODUCT_TABLE, product_line_outcomes(lines), schemas.PRODUCT_COLUMNS, lambda df: df)
+    return _validated_reload(warehouse, PRODUCT_TABLE, reload_product_outcomes(lines), schemas.PRODUCT_COLUMNS, lambda df: df)
 
 
 def valid_product_list(lines: DataFrame) -> DataFrame:

@@ -85,3 +85,68 @@ def test_merge_of_stored_files_matches_formula(spark, data_root, workdir, scale)
     expected = [r for r in orders.collect() if r["order_id"] not in incoming] + list(incoming.values())
     assert got == canonical(expected)
     assert canonical(loads.merge_orders(wh, lines_df).collect()) == got
+
+
+def _reload_report_by_hand(raw):
+    """``(loaded, data_lines, bad_lines)`` of an order reload, computed line by line in Python."""
+    import collections
+
+    import csv_reference as ref
+
+    rows = ref.order_rows(raw)
+    ids = collections.Counter(v[0] for _, _, v in rows if v is not None and v[0] is not None)
+
+    def bad(v):
+        if v is None or any(x is None for x in v):
+            return True
+        texts = (v[0], v[2], v[3], v[5])
+        return any(len(t) > 20 for t in texts) or v[4] <= 0 or ids[v[0]] > 1
+
+    n_bad = sum(bad(v) for _, _, v in rows)
+    return (n_bad == 0, len(rows), n_bad)
+
+
+def test_reload_key_counts_every_parsed_line(spark, warehouse):
+    # Made-up lines: a good line and an invalid line share one order id.
+    shared = [HEADER, (F1, 2, "N1,2024-01-05 10:00:00,U9,P1,1,COMPLETE"), (F1, 3, "N1,2024-01-05 11:00:00,U9,P1,0,COMPLETE")]
+    report = loads.reload_orders(warehouse, lines(spark, shared)).first()
+    assert (report["loaded"], report["data_lines"], report["bad_lines"]) == (False, 2, 2)
+    assert tuple(report) == _reload_report_by_hand(shared)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reload_report_on_stored_files(spark, data_root, workdir, scale):
+    from ordermill.sources.tables import read_csv_lines
+
+    raw_df = read_csv_lines(spark, f"{data_root}/{scale}")
+    wh = Warehouse(spark, workdir)
+    report = loads.reload_orders(wh, raw_df).first()
+    assert tuple(report) == _reload_report_by_hand([tuple(r) for r in raw_df.collect()])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_quarantine_outcomes_on_stored_files(spark, data_root, scale):
+    import collections
+
+    import csv_reference as ref
+
+    from ordermill.operators.loading import order_line_outcomes
+    from ordermill.sources.tables import read_csv_lines
+
+    raw_df = read_csv_lines(spark, f"{data_root}/{scale}")
+    rows = ref.order_rows([tuple(r) for r in raw_df.collect()])
+
+    def invalid(v):
+        return any(x is None for x in v) or any(len(t) > 20 for t in (v[0], v[2], v[3], v[5])) or v[4] <= 0
+
+    good_ids = collections.Counter(v[0] for _, _, v in rows if v is not None and not invalid(v))
+    expected = {}
+    for f, n, v in rows:
+        if v is None:
+            expected[(f, n)] = "unparsable"
+        elif invalid(v):
+            expected[(f, n)] = "invalid"
+        else:
+            expected[(f, n)] = "duplicate" if good_ids[v[0]] > 1 else "loaded"
+    got = {(r["file_name"], r["line_number"]): r["outcome"] for r in order_line_outcomes(raw_df).collect()}
+    assert got == expected
