@@ -8,7 +8,6 @@ given), and returns the contract's view of the result as a DataFrame.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
