@@ -10,9 +10,10 @@ its result equals the daily runs it covers.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions.timeparse import as_date, date_literal
@@ -84,8 +85,10 @@ def daily_run(warehouse: Warehouse, orders: DataFrame, products: DataFrame, day,
     warehouse.ensure_marts()
     written: dict[str, dict[dt.date, int]] = {}
     for name, rows in warehouse_mart_rows(warehouse, orders, products, day, day, created_at).items():
-        warehouse.overwrite_date(name, rows, day)
-        written[name] = {day: warehouse.table(name).where(F.col("date") == date_literal(day)).count()}
+        # The row count comes with the write itself (no second job).
+        seen = Observation(f"{name}_rows_{uuid.uuid4().hex[:8]}")
+        warehouse.overwrite_date(name, rows.observe(seen, F.count(F.lit(1)).alias("n")), day)
+        written[name] = {day: int(seen.get["n"])}
     enforce_gate(revenue_quality_gate(warehouse.table("daily_revenue"), day), f"daily_revenue for {day}")
     return RunResult(summary_for(warehouse, day, day), written)
 
