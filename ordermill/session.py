@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "ordermill", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE with skew handling."""
+    """A session with the settings the jobs assume: UTC, ANSI, AQE with skew handling,
+    and a RocksDB state store for the streaming counts."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +28,13 @@ def build_session(app_name: str = "ordermill", master: str | None = None, shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Window-count state lives in RocksDB on local disk instead of the
+        # executor heap, so a long-running complete-mode stream (whose state
+        # is never evicted) does not run executors out of memory.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
