@@ -90,8 +90,13 @@ def start_counts(
     return writer.start()
 
 
-def run_until_caught_up(counts: DataFrame, checkpoint: str, sink, mode: str = "complete", timeout_s: float = 600) -> None:
-    """Run the count query over everything available now, then stop (a restartable step)."""
+def run_until_caught_up(counts: DataFrame, checkpoint: str, sink, mode: str = "complete", timeout_s: float = 600) -> dict:
+    """Run the count query over everything available now, then stop (a restartable step).
+
+    Returns what the run's micro-batches report: input rows, and rows the
+    state store dropped as later than the watermark (always 0 in complete
+    mode, which keeps every window).
+    """
     query = start_counts(counts, checkpoint, sink, mode, available_now=True)
     finished = query.awaitTermination(timeout_s)
     if not finished:
@@ -99,6 +104,12 @@ def run_until_caught_up(counts: DataFrame, checkpoint: str, sink, mode: str = "c
         raise TimeoutError("count stream did not catch up in time")
     if query.exception() is not None:
         raise query.exception()
+    progress = query.recentProgress
+    return {
+        "batches": len(progress),
+        "input_rows": sum(p.numInputRows for p in progress),
+        "dropped_by_watermark": sum(op.numRowsDroppedByWatermark for p in progress for op in p.stateOperators),
+    }
 
 
 class ConsoleTable(ResultTable):

@@ -38,11 +38,15 @@ def _records(spark, batch, first_offset):
 def _run(spark, root, mode):
     source = os.path.join(root, "source")
     sink = ResultTable(os.path.join(root, "out"), mode)
-    offset = 0
+    offset, dropped = 0, 0
     for k, batch in enumerate(BATCHES):
         _records(spark, batch, offset).coalesce(1).write.parquet(os.path.join(source, f"b{k}"))
         offset += len(batch)
-        run_until_caught_up(windowed_count_stream(folder_topic_stream(spark, source)), os.path.join(root, "cp"), sink, mode)
+        report = run_until_caught_up(windowed_count_stream(folder_topic_stream(spark, source)), os.path.join(root, "cp"), sink, mode)
+        assert report["input_rows"] == len(batch)
+        dropped += report["dropped_by_watermark"]
+    # Only the late event of the last batch is dropped, and only outside complete mode.
+    assert dropped == (0 if mode == "complete" else 1)
     return {(r["window_start"].strftime("%H:%M"), r["product_id"]): r["order_count"] for r in sink.read(spark).collect()}
 
 
