@@ -53,12 +53,23 @@ def complete_object(typed: Column, text: Column, schema: StructType = ORDER_EVEN
     return F.when(typed.isNull(), F.lit(False)).when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(text, schema))
 
 
+def decoded_columns(text: Column, schema: StructType = ORDER_EVENT) -> dict[str, Column]:
+    """Each field of ``schema`` as its own column; null unless the payload is a complete JSON object.
+
+    Every field is guarded by the object check on its own and all of them
+    share one parse. A struct built straight from the parsed fields would be
+    rewritten by the optimizer into a second parse with a narrower schema
+    (without the corrupt-record flag the check reads), parsing every payload
+    twice.
+    """
+    typed = typed_payload(text, schema)
+    ok = complete_object(typed, text, schema)
+    return {f.name: F.when(ok, typed[f.name]).alias(f.name) for f in schema.fields}
+
+
 def decode_fields(text: Column, schema: StructType = ORDER_EVENT) -> Column:
     """The payload as a struct of ``schema``; all-null unless a complete JSON object."""
-    typed = typed_payload(text, schema)
-    fields = F.struct(*[typed[f.name].alias(f.name) for f in schema.fields])
-    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(complete_object(typed, text, schema), fields).otherwise(nulls)
+    return F.struct(*decoded_columns(text, schema).values())
 
 
 def decode_order_events(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -68,15 +79,15 @@ def decode_order_events(messages: DataFrame, keep=("partition", "offset")) -> Da
     ``keep`` names source columns carried along (for example the position).
     ``order_timestamp`` comes out as a UTC timestamp, null when malformed.
     """
-    decoded = messages.select(*[F.col(c) for c in keep], decode_fields(payload_text(F.col("value"))).alias("e"))
-    return decoded.select(
-        *keep,
-        F.col("e.order_id").alias("order_id"),
-        parse_event_time(F.col("e.order_timestamp")).alias("order_timestamp"),
-        F.col("e.user_id").alias("user_id"),
-        F.col("e.product_id").alias("product_id"),
-        F.col("e.quantity").alias("quantity"),
-        F.col("e.status").alias("status"),
+    fields = decoded_columns(payload_text(F.col("value")))
+    return messages.select(
+        *[F.col(c) for c in keep],
+        fields["order_id"],
+        parse_event_time(fields["order_timestamp"]).alias("order_timestamp"),
+        fields["user_id"],
+        fields["product_id"],
+        fields["quantity"],
+        fields["status"],
     )
 
 

@@ -53,3 +53,17 @@ def test_no_python_in_any_batch_job(spark, small_dir):
 def test_first_order_is_partially_aggregated(spark, small_dir):
     text = plan(reports.run_first_order_per_user(spark, small_dir))
     assert text.count("Aggregate") >= 2 and "Window" not in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [topic_reports.run_order_event_decode, topic_reports.run_windowed_order_counts, topic_reports.run_daily_window_counts],
+)
+def test_payload_is_parsed_once(spark, small_dir, job):
+    # One typed parse per payload; the text probe runs only for payloads the
+    # typed parse flags. A second, narrower parse of every payload would show
+    # up as a parse wrapped in knownnotnull.
+    text = plan(job(spark, small_dir))
+    assert "knownnotnull(from_json" not in text
+    schemas = {s for s in text.split("from_json(")[1:] if "IntegerType" in s.split("(mode")[0]}
+    assert len({s.split("(mode")[0] for s in schemas}) == 1
