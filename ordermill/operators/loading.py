@@ -30,13 +30,15 @@ def _outcomes(records: DataFrame, key: str, rules, among_parsed: bool = False) -
     # own: unparsable lines (null ids) then never pile up in one task. The
     # count is an aggregate (partial per task), so even one id repeated on a
     # third of all lines is counted without gathering its lines in one place.
+    # It is a conditional count rather than a filter, and the key is never
+    # null, so the join infers no null check either: a filter on either would
+    # be pushed below the record split and split every record twice.
     good = F.col("_stage") == "good"
     counted = (F.col("well_formed") & F.col(key).isNotNull()) if among_parsed else good
-    spread_key = F.when(counted, F.col(key)).otherwise(
-        F.concat(F.lit("\u0001"), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))
-    )
+    position = F.concat(F.lit("\u0001"), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))
+    spread_key = F.coalesce(F.when(counted, F.col(key)).otherwise(position), F.lit("\u0001"))
     keyed = judged.withColumn("_key", spread_key)
-    counts = keyed.where(counted).groupBy("_key").agg(F.count(F.lit(1)).alias("_good"))
+    counts = keyed.groupBy("_key").agg(F.count_if(counted).alias("_good"))
     joined = keyed.join(counts, on="_key", how="left")
     return joined.withColumn(
         "outcome",

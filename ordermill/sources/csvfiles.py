@@ -72,9 +72,21 @@ def order_records_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def well_formed_rows(records: DataFrame, columns) -> DataFrame:
+    """``columns`` of the well-formed records only.
+
+    Written as a generator over a zero-or-one-element array instead of a
+    filter: a filter on the flag would be pushed below the projection that
+    splits the record, and every record would be split and unquoted twice.
+    """
+    row = F.struct(F.col("well_formed").alias("_ok"), *[F.col(c) for c in columns])
+    kept = F.filter(F.array(row), lambda r: r["_ok"])
+    return records.select(F.inline(kept)).select(*columns)
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Typed order rows, one per well-formed data line of the order files."""
-    return order_records_of(lines).where("well_formed").select("file_name", "line_number", *schemas.ORDER_COLUMNS)
+    return well_formed_rows(order_records_of(lines), ["file_name", "line_number", *schemas.ORDER_COLUMNS])
 
 
 def product_records_of(lines: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def product_records_of(lines: DataFrame) -> DataFrame:
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Typed product rows, one per well-formed data line of ``products.csv``."""
-    return product_records_of(lines).where("well_formed").select("line_number", *schemas.PRODUCT_COLUMNS)
+    return well_formed_rows(product_records_of(lines), ["line_number", *schemas.PRODUCT_COLUMNS])
 
 
 def duplicate_product_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ import io
 
 import pytest
 
-from ordermill.plans import mart_jobs, reports, topic_reports
+from ordermill.operators import loading
+from ordermill.plans import csv_reports, mart_jobs, reports, topic_reports
+from ordermill.sources.tables import read_csv_lines
 
 
 @pytest.fixture(autouse=True)
@@ -67,3 +69,14 @@ def test_payload_is_parsed_once(spark, small_dir, job):
     assert "knownnotnull(from_json" not in text
     schemas = {s for s in text.split("from_json(")[1:] if "IntegerType" in s.split("(mode")[0]}
     assert len({s.split("(mode")[0] for s in schemas}) == 1
+
+
+def test_csv_records_are_split_once(spark, small_dir):
+    # The parse holds two splits (plain and quote-aware, one chosen per
+    # record). A filter on the parsed values pushed below the parse would
+    # copy them into the scan's filter as well.
+    for df in (csv_reports.run_orders_csv_parse(spark, small_dir), csv_reports.run_products_csv_parse(spark, small_dir)):
+        assert plan(df).count("split(") <= 2
+    outcomes = loading.order_line_outcomes(read_csv_lines(spark, small_dir))
+    # Two branches (lines and key counts), each splitting once.
+    assert plan(outcomes).count("split(") <= 4
