@@ -119,14 +119,20 @@ def merge_orders(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     current = warehouse.table(ORDER_TABLE)
     replaced_days = current.join(incoming.select("order_id"), on="order_id", how="left_semi").select("order_date")
     touched = {r[0] for r in replaced_days.union(incoming.select("order_date")).distinct().collect()}
-    if None in touched:
-        # Rows without a time live in the default partition, which a dynamic
-        # overwrite cannot empty; rewrite the whole table instead.
-        warehouse.replace(ORDER_TABLE, Warehouse.with_order_date(merged_orders(warehouse.orders(), incoming)))
-        return warehouse.orders()
-    days = sorted(touched)
-    if days:
-        in_days = F.col("order_date").isin(days)
+    undated = None in touched
+    days = sorted(d for d in touched if d is not None)
+    if undated:
+        # Rows without a time live in the default partition. A dynamic
+        # overwrite replaces it like any other, but cannot empty it; only when
+        # every one of its rows is replaced is the whole table rewritten.
+        survivors = current.where(F.col("order_date").isNull()).join(incoming.select("order_id"), on="order_id", how="left_anti")
+        if not survivors.limit(1).count():
+            warehouse.replace(ORDER_TABLE, Warehouse.with_order_date(merged_orders(warehouse.orders(), incoming)))
+            return warehouse.orders()
+    if days or undated:
+        in_days = F.col("order_date").isin(days) if days else F.lit(False)
+        if undated:
+            in_days = in_days | F.col("order_date").isNull()
         kept = current.where(in_days).join(incoming.select("order_id"), on="order_id", how="left_anti")
         rewritten = kept.unionByName(incoming.select(*kept.columns))
         written = warehouse.overwrite_partitions(ORDER_TABLE, rewritten)

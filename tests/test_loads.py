@@ -150,3 +150,24 @@ def test_quarantine_outcomes_on_stored_files(spark, data_root, scale):
             expected[(f, n)] = "duplicate" if good_ids[v[0]] > 1 else "loaded"
     got = {(r["file_name"], r["line_number"]): r["outcome"] for r in order_line_outcomes(raw_df).collect()}
     assert got == expected
+
+
+# Made-up stored orders without a time, and an incoming file re-sending some of them.
+UNDATED = [("U01", None, "U7", "P1", 1, "COMPLETE"), ("U02", None, "U8", "P2", 2, "PENDING")]
+RESEND_ONE = [HEADER, (F1, 2, "U01,2024-01-05 09:00:00,U7,P1,3,COMPLETE")]
+RESEND_ALL = RESEND_ONE + [(F1, 3, "U02,2024-01-06 09:00:00,U8,P2,5,COMPLETE")]
+
+
+@pytest.mark.parametrize("incoming", [RESEND_ONE, RESEND_ALL], ids=["some_undated_kept", "all_undated_replaced"])
+def test_merge_replaces_rows_without_a_time(spark, workdir, incoming):
+    orders, products = frames(spark)
+    stored = orders.unionByName(spark.createDataFrame(UNDATED, orders.schema))
+    wh = Warehouse(spark, workdir)
+    seed_source_tables(wh, stored, products)
+    got = canonical(loads.merge_orders(wh, lines(spark, incoming)).collect())
+    new = {r["order_id"]: r for r in loads.incoming_orders(lines(spark, incoming)).collect()}
+    expected = [r for r in stored.collect() if r["order_id"] not in new] + list(new.values())
+    assert got == canonical(expected)
+    assert canonical(wh.orders().where("order_timestamp IS NULL").collect()) == canonical(
+        [r for r in expected if r[1] is None]
+    )
