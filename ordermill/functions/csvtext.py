@@ -34,8 +34,14 @@ def clean_record(line: Column, line_number: Column) -> Column:
     return F.when(line_number == 1, F.regexp_replace(no_cr, "^" + _BOM, "")).otherwise(no_cr)
 
 
-def is_blank(record: Column) -> Column:
-    return record == F.lit("")
+def is_blank_line(line: Column) -> Column:
+    """Whether a raw line after the first is a blank record: empty, or only its CR.
+
+    The same as an empty cleaned record from line 2 on, but a plain
+    comparison on the stored column, which reaches the Parquet reader instead
+    of running the clean-up expressions a second time in a filter.
+    """
+    return line.isin("", "\r")
 
 
 def quotes_balanced(record: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.functions.csvtext import clean_record, is_blank, parsed_fields
+from ordermill.functions.csvtext import clean_record, is_blank_line, parsed_fields
 from ordermill.functions.timeparse import EVENT_TIME_FORMAT, parse_event_time
 
 ORDER_FILE_PREFIX = "incoming/orders_"
@@ -40,9 +40,9 @@ def data_records(lines: DataFrame) -> DataFrame:
 
     ``fields`` is null when the record's quotes do not balance.
     """
-    cleaned = lines.select("file_name", "line_number", clean_record(F.col("line"), F.col("line_number")).alias("record"))
-    data = cleaned.where((F.col("line_number") > 1) & ~is_blank(F.col("record")))
-    return data.withColumn("fields", parsed_fields(F.col("record")))
+    data = lines.where((F.col("line_number") > 1) & ~is_blank_line(F.col("line")))
+    cleaned = data.select("file_name", "line_number", clean_record(F.col("line"), F.col("line_number")).alias("record"))
+    return cleaned.withColumn("fields", parsed_fields(F.col("record")))
 
 
 def order_records_of(lines: DataFrame) -> DataFrame:
