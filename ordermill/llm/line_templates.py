@@ -128,15 +128,10 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     return lost.groupBy("doc_id").agg(F.collect_set("line_id").alias("line_ids"))
 
 
-@F.pandas_udf("string")
-def _without_lines(texts: pd.Series, lost: pd.Series) -> pd.Series:
-    """The texts without the lines whose ids are listed."""
-
-    def rest(text: str, ids: np.ndarray) -> str:
-        gone = set(ids.tolist())
-        return "\n".join(line for line, i in zip(text.split("\n"), line_ids(text), strict=True) if i not in gone)
-
-    return pd.Series([text if ids is None else rest(text, ids) for text, ids in zip(texts, lost, strict=True)], dtype=object)
+def _without_lines(text: str, lost: np.ndarray) -> str:
+    """The text without the lines whose ids are listed."""
+    gone = set(lost.tolist())
+    return "\n".join(line for line, i in zip(text.split("\n"), line_ids(text), strict=True) if i not in gone)
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -147,9 +142,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     and lose the same lines. ``n_chars``, if there is such a column, is brought
     up to date for changed texts.
     """
+
+    @F.pandas_udf("string")
+    def cut_lines(texts: pd.Series, lost: pd.Series) -> pd.Series:
+        return pd.Series([t if x is None else _without_lines(t, x) for t, x in zip(texts, lost, strict=True)], dtype=object)
+
     lost = recurring_lines(docs, min_docs).select(F.col("doc_id").alias("_lost_from"), F.col("line_ids").alias("_lost"))
     joined = docs.join(lost, F.col("doc_id") == F.col("_lost_from"), "left")
-    cut = joined.withColumn("text", _without_lines("text", "_lost"))
+    cut = joined.withColumn("text", cut_lines("text", "_lost"))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("_lost").isNull(), F.col("n_chars")).otherwise(size))
