@@ -20,6 +20,8 @@ from ordermill.llm.corpus import read_corpus
 from ordermill.llm.passages import keyed, merged, repeated_passages, split_words
 
 WINDOW = 35
+#: Every so many windows of a segment are matched first, as one mismatch settles the windows after it too.
+STRIDES = (16, 4, 1)
 
 
 class PackedBits:
@@ -90,15 +92,34 @@ def windows_found_twice(parts: list[np.ndarray], copies: np.ndarray, window: int
     index = FMIndex(text, int(ids.max()) + 2, window)
     counts = sizes - window + 1
     first = np.concatenate([np.arange(a, a + n) for a, n in zip(starts, counts, strict=False)])
-    twice = np.repeat(copies > 1, counts)
-    open_ = np.flatnonzero(~twice)  # windows of segments that have copies are known to repeat
-    low, high = np.zeros(len(open_), np.int64), np.full(len(open_), len(text))
+    every = np.arange(len(first))
+    last = np.repeat(np.cumsum(counts) - 1, counts)
+    twice = np.repeat(copies > 1, counts)  # windows of segments that have copies are known to repeat
+    open_ = ~twice
+    for stride in STRIDES:
+        tried = np.flatnonzero(open_ & ((last - every) % stride == 0))
+        found, unique_from = _match_backwards(index, text, first[tried], window)
+        twice[tried[found]] = True
+        open_[tried] = False
+        # If the words from some place to a window's end occur once, so does every later window that still holds them all.
+        reach = np.full(len(first), -1)
+        reach[tried] = np.minimum(tried + unique_from, last[tried])
+        open_ &= np.maximum.accumulate(reach) < every
+    return np.split(twice, np.cumsum(counts)[:-1])
+
+
+def _match_backwards(index: FMIndex, text: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows match twice; for the others, how far into the window the words begin that already match once only."""
+    left, low, high = np.arange(len(first)), np.zeros(len(first), np.int64), np.full(len(first), len(text))
+    unique_from = np.zeros(len(first), np.int64)
     for back in range(window - 1, -1, -1):
-        low, high = index.extend(text[first[open_] + back], low, high)
+        low, high = index.extend(text[first[left] + back], low, high)
         still = high - low > 1
-        open_, low, high = open_[still], low[still], high[still]
-    twice[open_] = True
-    return np.split(twice, np.cumsum(counts)[:-1])
+        unique_from[left[~still]] = back
+        left, low, high = left[still], low[still], high[still]
+    found = np.zeros(len(first), bool)
+    found[left] = True
+    return found, unique_from
 
 
 def remove_repeated_text(docs: DataFrame, window: int = WINDOW) -> DataFrame:

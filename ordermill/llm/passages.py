@@ -33,7 +33,7 @@ SEGMENT_WINDOWS = 128
 #: A minimiser in more segments than this has them cut into windows.
 CROWDED = 5_000
 #: Words that a shard holds at a time. A minimiser's segments are never divided between two such parts.
-SHARD_WORDS = 400_000
+SHARD_WORDS = 200_000
 
 #: Takes segments as word codes and the number of copies of each; returns per segment which of its windows occur twice.
 Finder = Callable[[list[np.ndarray], np.ndarray, int], list[np.ndarray]]
@@ -57,11 +57,15 @@ def segments(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     runs = run_codes(codes, RUN)
     least = _sliding_min(runs, window - RUN + 1)
-    new = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    long = [np.arange(a, b, SEGMENT_WINDOWS) for a, b in zip(new, np.r_[new[1:], len(least)], strict=True) if b - a > SEGMENT_WINDOWS]
-    first = np.unique(np.concatenate([new, *long])) if long else new
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     end = np.r_[first[1:], len(least)]
-    again = np.array([np.count_nonzero(runs[a : b + window - RUN] == least[a]) > 1 for a, b in zip(first, end, strict=True)], bool)
+    if (end - first).max() > SEGMENT_WINDOWS:
+        first = np.unique(np.concatenate([np.arange(a, b, SEGMENT_WINDOWS) for a, b in zip(first, end, strict=True)]))
+        end = np.r_[first[1:], len(least)]
+    again = np.zeros(len(first), bool)
+    ordered = np.sort(runs)
+    for i in np.flatnonzero(np.isin(least[first], ordered[1:][ordered[1:] == ordered[:-1]])):
+        again[i] = np.count_nonzero(runs[first[i] : end[i] + window - RUN] == least[first[i]]) > 1
     return first, end, least[first], again
 
 
@@ -187,7 +191,7 @@ def repeated_passages(docs: DataFrame, window: int, find: Finder, crowded: int =
     )
     places = joined.mapInPandas(*_cut(window, id_type, False))
     spans = (
-        places.join(checkpointed(searched), ["shard", "segment"])
+        places.join(searched, ["shard", "segment"])
         .select("doc_id", "text_id", F.explode("spans").alias("span"), "first")
         .groupBy("doc_id", "text_id")
         .agg(F.collect_set(F.struct((F.col("first") + F.col("span.first")).alias("first"), (F.col("first") + F.col("span.end")).alias("end"))).alias("spans"))
