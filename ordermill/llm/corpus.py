@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
-from ordermill.session import shared_dir, table_path
-
-#: A word is a run of characters other than the space and the ASCII controls tab to carriage return.
-WORD_BREAK = "[\\x20\\x09-\\x0D]+"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.session import shared_dir, table_path
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -18,3 +17,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no recomputation."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once: an array of one element gives it a name."""
+    return F.transform(F.array(value), use)[0]

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import checkpointed, read_corpus
+from ordermill.llm.corpus import checkpointed, named, read_corpus
 
 #: Letter groups that tell English, French, Spanish and German apart.
 LETTER_GROUPS = ("th", "wh", "ing", "eau", "ou", "é", "è", "ción", "ñ", "ó", "sch", "ung", "ä", "ü")
@@ -43,11 +43,6 @@ class Domains:
     groups: Sequence[str]
 
 
-def _named(value: Column, use) -> Column:
-    """``use(value)`` with the value worked out once: an array of one element gives it a name."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
 
@@ -59,7 +54,7 @@ def group_frequencies(text: Column, groups: Sequence[str]) -> Column:
         size = F.greatest(F.octet_length(lower), F.lit(1))
         return F.array(*((F.octet_length(lower) - F.octet_length(F.replace(lower, F.lit(g), F.lit("")))) / len(g.encode()) / size for g in groups))
 
-    return _named(_named(F.lower(F.coalesce(text, F.lit(""))), shares), lambda f: F.concat(f, F.array(F.lit(1.0) - _sum(f))))
+    return named(named(F.lower(F.coalesce(text, F.lit(""))), shares), lambda f: F.concat(f, F.array(F.lit(1.0) - _sum(f))))
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, groups: Sequence[str] = LETTER_GROUPS) -> Domains:
@@ -82,9 +77,9 @@ def memberships(text: Column, domains: Domains) -> Column:
 
     def powers(own: Column) -> Column:
         scores = F.transform(table, lambda d: d["share"] + evidence * _sum(F.zip_with(own, d["f"], lambda x, p: x * p)))
-        return _named(scores, lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
+        return named(scores, lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
 
-    return _named(_named(group_frequencies(text, domains.groups), powers), lambda e: F.transform(e, lambda x: x / _sum(e)))
+    return named(named(group_frequencies(text, domains.groups), powers), lambda e: F.transform(e, lambda x: x / _sum(e)))
 
 
 def rate(member: Column, start: float, steps: list[list[float]]) -> Column:
