@@ -67,13 +67,13 @@ def parsed_lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 rows: list[tuple] = []
                 for doc_id, text in zip(ids[at : at + PARSED_AT_ONCE], texts[at : at + PARSED_AT_ONCE], strict=True):
                     lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-                    known = [0, *line_ids(text), 0]
+                    known = [b"", *lines, b""]
                     for i, line in enumerate(lines, 1):
                         words = _masked(line).split()
                         if len(words) >= MIN_CONSTANT_WORDS:
                             leaf = xxhash.xxh64_intdigest(b"%d " % len(words) + b" ".join(words[:DEPTH])) - _HALF
-                            around = xxhash.xxh64_intdigest(b"%d %d" % (known[i - 1], known[i + 1])) - _HALF
-                            rows.append((doc_id, known[i], leaf, around, *([b" ".join(words).decode("utf-8", "replace")] if with_text else [])))
+                            around = xxhash.xxh64_intdigest(known[i - 1] + b"\n" + known[i + 1]) - _HALF
+                            rows.append((doc_id, xxhash.xxh64_intdigest(_masked(line)) - _HALF, leaf, around, *([b" ".join(words).decode("utf-8", "replace")] if with_text else [])))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=False)], names[: len(rows[0])]
