@@ -11,19 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ordermill.functions.timeparse import format_event_time, parse_event_time
 from ordermill.schemas import ORDER_EVENT
 
-_CORRUPT = "_corrupt_record"
-_JSON_READ = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-
-def _text_probe_schema(schema: StructType) -> StructType:
-    # Every field as text, so that only a broken document (not a field of the
-    # wrong type) can mark the record corrupt.
-    return StructType([StructField(f.name, StringType()) for f in schema.fields] + [StructField(_CORRUPT, StringType())])
+# Strict JSON: no single quotes, no bare NaN or Infinity.
+_JSON_READ = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -31,26 +25,26 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column, schema: StructType = ORDER_EVENT) -> Column:
-    """True when the text parses as one complete JSON object; null text gives false."""
-    probe = F.from_json(text, _text_probe_schema(schema), _JSON_READ)
-    return F.coalesce(probe.isNotNull() & probe[_CORRUPT].isNull(), F.lit(False))
+def typed_payload(text: Column, schema: StructType = ORDER_EVENT) -> Column:
+    """One typed parse of the payload, as the only element of a list that more JSON follows.
 
+    The parser stops after the first complete value and would not see what
+    comes behind it. Inside the list anything else breaks the document or adds
+    an element, so one parse tells whether the text is one object and no more,
+    even when a field has the wrong type.
+    """
+    wrapped = F.concat(F.lit('{"payload": ['), text, F.lit('], "end": 1}'))
+    return F.from_json(wrapped, StructType([StructField("payload", ArrayType(schema)), StructField("end", IntegerType())]), _JSON_READ)
 
-def typed_payload(text: Column, schema: StructType = ORDER_EVENT) -> Column:
-    """One typed parse of the payload, with the parser's corrupt-record flag."""
-    with_flag = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
-    return F.from_json(text, with_flag, _JSON_READ)
 
+def payload_object(typed: Column) -> Column:
+    """The parsed object of :func:`typed_payload`; null if there is none."""
+    return F.get(typed["payload"], F.lit(0))
 
-def complete_object(typed: Column, text: Column, schema: StructType = ORDER_EVENT) -> Column:
-    """Whether the payload is a complete JSON object, from its typed parse.
 
-    Only a message the typed parse flags (a broken document, or a field of
-    the wrong type) is parsed a second time, as text, to tell the two
-    apart; the ``CASE`` evaluates that probe for those rare rows only.
-    """
-    return F.when(typed.isNull(), F.lit(False)).when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(text, schema))
+def complete_object(typed: Column) -> Column:
+    """Whether the payload is one complete JSON object, from its typed parse."""
+    return F.coalesce((typed["end"] == 1) & (F.size(typed["payload"]) == 1) & payload_object(typed).isNotNull(), F.lit(False))
 
 
 def decoded_columns(text: Column, schema: StructType = ORDER_EVENT) -> dict[str, Column]:
@@ -58,13 +52,12 @@ def decoded_columns(text: Column, schema: StructType = ORDER_EVENT) -> dict[str,
 
     Every field is guarded by the object check on its own and all of them
     share one parse. A struct built straight from the parsed fields would be
-    rewritten by the optimizer into a second parse with a narrower schema
-    (without the corrupt-record flag the check reads), parsing every payload
-    twice.
+    rewritten by the optimizer into a second parse with a narrower schema,
+    parsing every payload twice.
     """
     typed = typed_payload(text, schema)
-    ok = complete_object(typed, text, schema)
-    return {f.name: F.when(ok, typed[f.name]).alias(f.name) for f in schema.fields}
+    ok, parsed = complete_object(typed), payload_object(typed)
+    return {f.name: F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields}
 
 
 def decode_fields(text: Column, schema: StructType = ORDER_EVENT) -> Column:

@@ -30,7 +30,8 @@ def parse_event_time(text: Column) -> Column:
 
 def format_event_time(ts: Column) -> Column:
     """The inverse of :func:`parse_event_time` for a zone-less timestamp: whole seconds."""
-    return F.date_format(ts, EVENT_TIME_FORMAT)
+    # Its own text, not date_format: that reads the time in the session's zone, where some clock times don't exist.
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def order_date(ts: Column | str = "order_timestamp") -> Column:

@@ -33,9 +33,12 @@ def orders_in_days(orders: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def orders_in_range(orders: DataFrame, start, end) -> DataFrame:
-    """Completed orders placed in the half-open time range ``[start, end)``."""
+    """Completed orders with a time in the half-open range ``[start, end)``; null leaves an end open."""
     ts = F.col("order_timestamp")
-    return completed_orders(orders).where((ts >= ntz_literal(start)) & (ts < ntz_literal(end)))
+    kept = completed_orders(orders).where(ts.isNotNull())
+    if start is not None:
+        kept = kept.where(ts >= ntz_literal(start))
+    return kept if end is None else kept.where(ts < ntz_literal(end))
 
 
 def filter_by_key(df: DataFrame, column: str, value) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.quality import any_rule_broken, order_rules, product_rules
+from ordermill.session import shared_dir
 from ordermill.sources.csvfiles import order_records_of, product_records_of
 
 LOADED = "loaded"
@@ -27,23 +28,22 @@ def _outcomes(records: DataFrame, key: str, rules, among_parsed: bool = False) -
         "_stage", F.when(~F.col("well_formed"), F.lit(UNPARSABLE)).when(invalid, F.lit(INVALID)).otherwise(F.lit("good"))
     )
     # Only good lines are counted, so every other line may take a key of its
-    # own: unparsable lines (null ids) then never pile up in one task. The
-    # count is an aggregate (partial per task), so even one id repeated on a
-    # third of all lines is counted without gathering its lines in one place.
-    # It is a conditional count rather than a filter, and the key is never
-    # null, so the join infers no null check either: a filter on either would
-    # be pushed below the record split and split every record twice.
+    # own: unparsable lines (null ids) then never pile up in one task.
     good = F.col("_stage") == "good"
     counted = (F.col("well_formed") & F.col(key).isNotNull()) if among_parsed else good
     position = F.concat(F.lit("\u0001"), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"))
     spread_key = F.coalesce(F.when(counted, F.col(key)).otherwise(position), F.lit("\u0001"))
-    keyed = judged.withColumn("_key", spread_key)
-    counts = keyed.groupBy("_key").agg(F.count_if(counted).alias("_good"))
-    joined = keyed.join(counts, on="_key", how="left")
+    # Both sides of the join are checkpoints: every line is split once, and
+    # Spark can divide the lines of one much-repeated id between tasks, which
+    # it doesn't do for a side that comes straight from an aggregation.
+    shared_dir(records.sparkSession)
+    keyed = judged.withColumn("_key", spread_key).withColumn("_counted", F.coalesce(counted, F.lit(False))).checkpoint()
+    repeated = keyed.where("_counted").groupBy("_key").count().where(F.col("count") > 1).select("_key", F.lit(True).alias("_repeated"))
+    joined = keyed.join(repeated.checkpoint(), on="_key", how="left")
     return joined.withColumn(
         "outcome",
-        F.when(F.col("_stage") != "good", F.col("_stage")).when(F.col("_good") > 1, F.lit(DUPLICATE)).otherwise(F.lit(LOADED)),
-    ).drop("_stage", "_key", "_good")
+        F.when(F.col("_stage") != "good", F.col("_stage")).when(F.col("_repeated"), F.lit(DUPLICATE)).otherwise(F.lit(LOADED)),
+    ).drop("_stage", "_key", "_counted", "_repeated")
 
 
 def order_line_outcomes(lines: DataFrame) -> DataFrame:

@@ -76,8 +76,9 @@ def first_order_per_user(orders: DataFrame) -> DataFrame:
     Ties on the time go to the smallest order id, then product id, then
     quantity, nulls last. The choice is a ``min`` over a struct of those sort
     keys: an aggregate with map-side partial aggregation, so a shared account
-    holding a third of all rows still sends one row per task to the shuffle
-    and no task sorts or holds a whole user's history.
+    holding a third of all rows still sends one row per task to the shuffle.
+    Spark runs it as a sort aggregate: each task sorts its own rows by user,
+    but none holds a whole user's history.
     """
     kept = completed_orders(orders).where(F.col("order_timestamp").isNotNull() & F.col("user_id").isNotNull())
     best = F.min(
@@ -104,18 +105,18 @@ def first_order_per_user(orders: DataFrame) -> DataFrame:
 def first_orders_in_days(orders: DataFrame, start=None, end=None) -> DataFrame:
     """First completed orders of users whose first order falls in the inclusive range.
 
-    With a start date only the range is aggregated: a user with an order in
-    the range is new there unless an earlier completed order exists, which
-    a semi-join of the (pruned) earlier history against the range's users
-    decides. A daily run therefore never re-aggregates all history.
+    With a start date, full rows are kept for the range only: a user with an
+    order in the range is new there unless an earlier completed order exists.
+    Both the range and the earlier history (its user ids alone) are reduced to
+    one row per user before they are joined, so a shared account with very many
+    orders is never gathered in one task.
     """
     kept = completed_orders(orders).where(F.col("order_timestamp").isNotNull() & F.col("user_id").isNotNull())
     if start is None:
         return orders_in_days(first_order_per_user(kept), None, end)
     in_range = orders_in_days(kept, start, end)
     earlier = kept.where(F.col("order_timestamp") < ntz_literal(as_date(start)))
-    returning = earlier.select("user_id").join(in_range.select("user_id").distinct(), "user_id", "left_semi").distinct()
-    return first_order_per_user(in_range.join(returning, "user_id", "left_anti"))
+    return first_order_per_user(in_range).join(earlier.select("user_id").distinct(), "user_id", "left_anti")
 
 
 def daily_new_customers(orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> DataFrame:

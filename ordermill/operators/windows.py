@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.jsoncodec import complete_object, decode_fields, payload_text, typed_payload
+from ordermill.functions.jsoncodec import complete_object, decode_fields, payload_object, payload_text, typed_payload
 from ordermill.functions.timeparse import parse_event_time
 
 
@@ -24,8 +24,8 @@ def windowed_order_counts(events: DataFrame, size: str = "1 minute", watermark:
     row per task and window to the shuffle. ``watermark`` declares how late
     an event may arrive when ``events`` is a stream.
 
-    Rows without an event time are parked at the epoch and dropped after the
-    aggregation, through a flag aggregated alongside the count. A filter on
+    Rows without an event time are parked at the epoch, where they count for
+    nothing, and a window that holds no others is dropped after the aggregation. A filter on
     the time itself would be pushed below the payload decoding and parse
     every payload a second time.
     """
@@ -38,7 +38,7 @@ def windowed_order_counts(events: DataFrame, size: str = "1 minute", watermark:
     if watermark:
         prepared = prepared.withWatermark("event_time", watermark)
     counts = prepared.groupBy(F.window("event_time", size).alias("window"), "product_id").agg(
-        F.count("order_id").alias("order_count"), F.max("has_time").alias("timed")
+        F.count(F.when(F.col("has_time"), F.col("order_id"))).alias("order_count"), F.max("has_time").alias("timed")
     )
     return counts.where("timed").select(
         F.col("window.start").alias("window_start"),
@@ -66,8 +66,8 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "partition", "offset", "value", typed_payload(payload_text(F.col("value"))).alias("typed")
     )
-    is_object = complete_object(F.col("typed"), payload_text(F.col("value")))
-    event_time = parse_event_time(F.when(is_object, F.col("typed.order_timestamp")))
+    is_object = complete_object(F.col("typed"))
+    event_time = parse_event_time(F.when(is_object, payload_object(F.col("typed"))["order_timestamp"]))
     reason = (
         F.when(F.col("value").isNull(), F.lit("no_payload"))
         .when(~is_object, F.lit("not_json"))

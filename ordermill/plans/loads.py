@@ -80,7 +80,7 @@ def load_orders_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> Quara
     stable = order_line_outcomes(lines).checkpoint(eager=True)
     good = stable.where(F.col("outcome") == LOADED).select(*schemas.ORDER_COLUMNS)
     warehouse.append(ORDER_TABLE, Warehouse.with_order_date(good))
-    bad = stable.where(F.col("outcome") != LOADED).select("file_name", "line_number", F.col("record").alias("line"), "outcome")
+    bad = stable.where(F.col("outcome") != LOADED).select("file_name", "line_number", "line", "outcome")
     bad.write.mode("append").parquet(warehouse.location(QUARANTINE_TABLE))
     counts = {r["outcome"]: int(r["n"]) for r in stable.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     earliest = good.agg(F.min(F.to_date("order_timestamp"))).first()[0]

@@ -28,11 +28,14 @@ def open_warehouse(spark: SparkSession, label: str, warehouse_dir: str | None =
     return Warehouse(spark, warehouse_dir or new_workspace(spark, label))
 
 
-def seed_source_tables(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> None:
-    """Copy the order and product tables into the warehouse as writable tables."""
-    warehouse.ensure((ORDER_TABLE, PRODUCT_TABLE))
-    warehouse.replace(ORDER_TABLE, Warehouse.with_order_date(orders))
-    warehouse.replace(PRODUCT_TABLE, products)
+def seed_source_tables(warehouse: Warehouse, orders: DataFrame | None = None, products: DataFrame | None = None) -> None:
+    """Copy the tables that a job changes into the warehouse as writable tables."""
+    if orders is not None:
+        warehouse.ensure((ORDER_TABLE,))
+        warehouse.fill(ORDER_TABLE, Warehouse.with_order_date(orders))
+    if products is not None:
+        warehouse.ensure((PRODUCT_TABLE,))
+        warehouse.fill(PRODUCT_TABLE, products)
 
 
 def run_ensure_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -130,28 +133,28 @@ def run_revenue_quality_gate(spark: SparkSession, data_dir: str, day=None, wareh
 def run_orders_csv_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the order table from the incoming order files, all or nothing."""
     wh = open_warehouse(spark, "orders-reload", warehouse_dir)
-    seed_source_tables(wh, read_orders(spark, data_dir), read_products(spark, data_dir))
+    seed_source_tables(wh, orders=read_orders(spark, data_dir))
     return loads.reload_orders(wh, read_csv_lines(spark, data_dir))
 
 
 def run_products_csv_reload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the product table from ``products.csv``, all or nothing."""
     wh = open_warehouse(spark, "products-reload", warehouse_dir)
-    seed_source_tables(wh, read_orders(spark, data_dir), read_products(spark, data_dir))
+    seed_source_tables(wh, products=read_products(spark, data_dir))
     return loads.reload_products(wh, read_csv_lines(spark, data_dir))
 
 
 def run_order_load_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the order files line by line; good rows appended, the rest quarantined."""
     wh = open_warehouse(spark, "quarantine-load", warehouse_dir)
-    seed_source_tables(wh, read_orders(spark, data_dir), read_products(spark, data_dir))
+    seed_source_tables(wh, orders=read_orders(spark, data_dir))
     return loads.load_orders_with_quarantine(wh, read_csv_lines(spark, data_dir)).outcomes
 
 
 def run_orders_csv_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the valid incoming orders into the order table by order id."""
     wh = open_warehouse(spark, "orders-merge", warehouse_dir)
-    seed_source_tables(wh, read_orders(spark, data_dir), read_products(spark, data_dir))
+    seed_source_tables(wh, orders=read_orders(spark, data_dir))
     return loads.merge_orders(wh, read_csv_lines(spark, data_dir))
 
 
@@ -159,7 +162,7 @@ def run_price_change_restatement(spark: SparkSession, data_dir: str, warehouse_d
     """Daily revenue before and after replacing the product list with the new file."""
     wh = open_warehouse(spark, "price-restatement", warehouse_dir)
     orders, products = read_orders(spark, data_dir), read_products(spark, data_dir)
-    seed_source_tables(wh, orders, products)
+    seed_source_tables(wh, products=products)
     daily.backfill(wh, orders, wh.products())
     before = wh.table("daily_revenue").where(F.col("total_orders") > 0).select("date", "total_revenue").checkpoint(eager=True)
     wh.replace(PRODUCT_TABLE, loads.valid_product_list(read_csv_lines(spark, data_dir)))

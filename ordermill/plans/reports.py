@@ -21,7 +21,6 @@ DEFAULT_USER = "USER-00000001"
 DEFAULT_CATEGORY = "Beverage"
 DEFAULT_START = "2024-01-01 00:00:00"
 DEFAULT_END = "2024-02-01 00:00:00"
-WHOLE_PERIOD = ("1900-01-01 00:00:00", "9999-01-01 00:00:00")
 
 # Half-up rounding to cents of ``total / n`` with integer arithmetic, for the SQL below.
 _ROUND_SQL = "CAST(sign({t}) * ((2 * abs(CAST(round({t} * 100) AS HUGEINT)) + ({n})) // (2 * ({n}))) / 100.0 AS DECIMAL({p},2))"
@@ -254,7 +253,7 @@ SELECT {_round_sql("SUM(n)", "COUNT(*)", 18)} AS avg_daily_orders FROM d
 """
 
 
-def run_category_avg_daily_orders(spark: SparkSession, data_dir: str, start: str = WHOLE_PERIOD[0], end: str = WHOLE_PERIOD[1]) -> DataFrame:
+def run_category_avg_daily_orders(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     return questions.category_avg_daily_orders(read_orders(spark, data_dir), read_products(spark, data_dir), start, end)
 
 

@@ -33,32 +33,18 @@ from ordermill.functions.timeparse import as_date
 
 ORDER_TABLE = "orders"
 PRODUCT_TABLE = "products"
-FIRST_ORDERS_TABLE = "first_orders"
 ORDER_TABLE_SCHEMA = StructType(list(schemas.ORDERS.fields) + [StructField("order_date", schemas.DateType())])
-FIRST_ORDERS_SCHEMA = StructType(
-    [
-        StructField("user_id", schemas.StringType()),
-        StructField("order_id", schemas.StringType()),
-        StructField("order_timestamp", schemas.TimestampNTZType()),
-        StructField("product_id", schemas.StringType()),
-        StructField("quantity", schemas.IntegerType()),
-        StructField("status", schemas.StringType()),
-        StructField("first_date", schemas.DateType()),
-    ]
-)
 
 _PARTITION_COLUMN = {
     "daily_revenue": "date",
     "daily_category_orders": "date",
     "daily_new_customers": "date",
     ORDER_TABLE: "order_date",
-    FIRST_ORDERS_TABLE: "first_date",
 }
 _SCHEMAS = {
     **schemas.MARTS,
     ORDER_TABLE: ORDER_TABLE_SCHEMA,
     PRODUCT_TABLE: schemas.PRODUCTS,
-    FIRST_ORDERS_TABLE: FIRST_ORDERS_SCHEMA,
 }
 
 
@@ -151,10 +137,11 @@ class Warehouse:
         self.overwrite_date(table, empty, day)
 
     @contextmanager
-    def _dynamic_overwrite(self):
+    def _overwrite_mode(self, mode: str):
+        """Whether an overwrite replaces the whole table (static) or only the partitions it writes (dynamic)."""
         key = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        self.spark.conf.set(key, mode)
         try:
             yield
         finally:
@@ -181,7 +168,7 @@ class Warehouse:
         if outside:
             raise ValueError(f"rows outside {start}..{end}: {sorted(outside)[:3]}")
         if counts:
-            with self._dynamic_overwrite():
+            with self._overwrite_mode("dynamic"):
                 self._clustered(table, stable).write.insertInto(f"{self.database}.{table}", overwrite=True)
         for day in self.partitions(table):
             if start <= day <= end and day not in counts:
@@ -202,7 +189,7 @@ class Warehouse:
         written = {r[0] for r in stable.select(part).distinct().collect()}
         if written:
             out = self._clustered(table, stable) if cluster else stable
-            with self._dynamic_overwrite():
+            with self._overwrite_mode("dynamic"):
                 out.write.insertInto(f"{self.database}.{table}", overwrite=True)
         return written
 
@@ -211,9 +198,7 @@ class Warehouse:
         """Rows arranged so each partition folder gets few, well-filled files.
 
         A mart holds a handful of rows per date, so one task writes each
-        date. The order and first-order tables are range-partitioned instead
-        (by time, and by date and user): tasks
-        get balanced, contiguous time ranges (a busy day spreads over several
+        date. The order table is range-partitioned by time instead: tasks get balanced, contiguous time ranges (a busy day spreads over several
         tasks), and files come out sorted by time, which tightens the row-group
         statistics that time filters skip on.
         """
@@ -222,8 +207,6 @@ class Warehouse:
             return rows
         if table == ORDER_TABLE:
             return rows.repartitionByRange("order_date", "order_timestamp", "order_id")
-        if table == FIRST_ORDERS_TABLE:
-            return rows.repartitionByRange("first_date", "user_id")
         return rows.repartition(part)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -231,8 +214,12 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a whole table; safe when ``rows`` is computed from the table itself."""
-        stable = rows.select(*_insert_order(table)).checkpoint(eager=True)
-        self._clustered(table, stable).write.insertInto(f"{self.database}.{table}", overwrite=True)
+        self.fill(table, rows.select(*_insert_order(table)).checkpoint(eager=True))
+
+    def fill(self, table: str, rows: DataFrame) -> None:
+        """Replace a whole table with ``rows``, which must not be computed from it."""
+        with self._overwrite_mode("static"):
+            self._clustered(table, rows.select(*_insert_order(table))).write.insertInto(f"{self.database}.{table}", overwrite=True)
 
     # -- source tables ------------------------------------------------------------
 

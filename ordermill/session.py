@@ -28,6 +28,8 @@ def build_session(app_name: str = "ordermill", master: str | None = None, shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Checkpoints go when nothing refers to them any more, so that repeated runs don't fill shared storage.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Window-count state lives in RocksDB on local disk instead of the
         # executor heap, so a long-running complete-mode stream (whose state
         # is never evicted) does not run executors out of memory.

@@ -41,7 +41,7 @@ def data_records(lines: DataFrame) -> DataFrame:
     ``fields`` is null when the record's quotes do not balance.
     """
     data = lines.where((F.col("line_number") > 1) & ~is_blank_line(F.col("line")))
-    cleaned = data.select("file_name", "line_number", clean_record(F.col("line"), F.col("line_number")).alias("record"))
+    cleaned = data.select("file_name", "line_number", "line", clean_record(F.col("line"), F.col("line_number")).alias("record"))
     return cleaned.withColumn("fields", parsed_fields(F.col("record")))
 
 
@@ -61,6 +61,7 @@ def order_records_of(lines: DataFrame) -> DataFrame:
     return recs.select(
         "file_name",
         "line_number",
+        "line",
         "record",
         well_formed.alias("well_formed"),
         F.when(well_formed, F.get(f, 0)).alias("order_id"),
@@ -105,6 +106,7 @@ def product_records_of(lines: DataFrame) -> DataFrame:
     return recs.select(
         "file_name",
         "line_number",
+        "line",
         "record",
         well_formed.alias("well_formed"),
         F.when(well_formed, F.get(f, 0)).alias("product_id"),

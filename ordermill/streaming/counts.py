@@ -90,7 +90,7 @@ def start_counts(
     return writer.start()
 
 
-def run_until_caught_up(counts: DataFrame, checkpoint: str, sink, mode: str = "complete", timeout_s: float = 600) -> dict:
+def run_until_caught_up(counts: DataFrame, checkpoint: str, sink, mode: str = "complete", timeout_s: float | None = None) -> dict:
     """Run the count query over everything available now, then stop (a restartable step).
 
     Returns what the run's micro-batches report: input rows, and rows the
@@ -98,8 +98,9 @@ def run_until_caught_up(counts: DataFrame, checkpoint: str, sink, mode: str = "c
     mode, which keeps every window).
     """
     query = start_counts(counts, checkpoint, sink, mode, available_now=True)
+    # Without a time limit this waits for as long as catching up takes.
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError("count stream did not catch up in time")
     if query.exception() is not None:
