@@ -18,9 +18,12 @@ from __future__ import annotations
 import argparse
 
 from ordermill.plans import daily, reports
+from ordermill.plans.csv_folder import FILES, file_messages, load_folder
 from ordermill.plans.warehouse import Warehouse
 from ordermill.session import build_session
 from ordermill.sources.tables import read_orders, read_products
+from ordermill.sources.topics import kafka_stream, publish_to_kafka
+from ordermill.streaming.counts import start_counts, windowed_count_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,6 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("--user", default=reports.DEFAULT_USER)
     q.add_argument("--date", default=reports.DEFAULT_DAY)
     q.add_argument("--category", default=reports.DEFAULT_CATEGORY)
+    load = sub.add_parser("load")
+    load.add_argument("--folder", required=True)
+    load.add_argument("--warehouse", required=True)
+    out = sub.add_parser("publish")
+    out.add_argument("--folder", required=True)
+    out.add_argument("--bootstrap-servers", required=True)
     s = sub.add_parser("stream")
     s.add_argument("--bootstrap-servers", required=True)
     s.add_argument("--checkpoint", required=True)
@@ -65,10 +74,12 @@ def main(argv=None) -> None:
         result.summary.orderBy("date").show(truncate=False)
     elif args.command == "questions":
         reports.run_question_report(spark, args.data, user_id=args.user, day=args.date, category=args.category)
+    elif args.command == "load":
+        load_folder(Warehouse(spark, args.warehouse), args.folder).show()
+    elif args.command == "publish":
+        for table in FILES:
+            publish_to_kafka(file_messages(spark, args.folder, table), args.bootstrap_servers, table)
     else:
-        from ordermill.sources.topics import kafka_stream
-        from ordermill.streaming.counts import start_counts, windowed_count_stream
-
         records = kafka_stream(spark, args.bootstrap_servers, args.topic, args.starting_offsets)
         counts = windowed_count_stream(records, args.window, args.watermark)
         start_counts(counts, args.checkpoint, args.sink, args.mode).awaitTermination()
