@@ -46,6 +46,17 @@ ORDERS = StructType(
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS.fields]
 
+# Rows of nightly order loads: an order with its place in the log and the date it came in.
+ORDER_LOADS = StructType([StructField("load_seq", LongType()), StructField("loaded_on", DateType()), *ORDERS.fields])
+
+PRICE_HISTORY = StructType(
+    [
+        StructField("product_id", StringType()),
+        StructField("valid_from", TimestampNTZType()),
+        StructField("price", PRICE),
+    ]
+)
+
 # Records as a topic source delivers them.
 TOPIC_RECORDS = StructType(
     [

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "ordermill", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -65,6 +65,12 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so lost executors cost no recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "ordermill", f"{label}-{uuid.uuid4().hex[:12]}")

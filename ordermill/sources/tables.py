@@ -31,6 +31,16 @@ def read_products(spark: SparkSession, data_dir: str, name: str = "products") ->
     return read_parquet(spark, table_path(data_dir, name), schemas.PRODUCTS)
 
 
+def read_order_loads(spark: SparkSession, data_dir: str, name: str = "order_loads") -> DataFrame:
+    """The log of nightly order loads: orders with the date each row came in."""
+    return read_parquet(spark, table_path(data_dir, name), schemas.ORDER_LOADS)
+
+
+def read_price_history(spark: SparkSession, data_dir: str, name: str = "price_history") -> DataFrame:
+    """Each product's prices with the time from which they hold."""
+    return read_parquet(spark, table_path(data_dir, name), schemas.PRICE_HISTORY)
+
+
 def read_topic_records(spark: SparkSession, data_dir: str, name: str = "order_messages") -> DataFrame:
     """Stored records of a topic, with the columns a topic source gives."""
     return read_parquet(spark, table_path(data_dir, name), schemas.TOPIC_RECORDS)

@@ -39,7 +39,7 @@ def canonical(rows, drop=()):
 def duck(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("products", "order_records", "order_messages", "csv_lines"):
+    for t in ("products", "order_records", "order_messages", "csv_lines", "order_loads", "price_history"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from helpers import canonical, duck, sql_rows
 
-from ordermill.plans import reports, topic_reports
+from ordermill.plans import analysis_reports, late_loads, reports, topic_reports
 
 CASES = [
     (reports, "completed_orders"),
@@ -41,6 +41,11 @@ CASES = [
     (reports, "product_row_violations"),
     (reports, "duplicate_order_ids"),
     (reports, "monthly_revenue_rollup"),
+    (analysis_reports, "category_best_sellers"),
+    (analysis_reports, "customer_cohort_retention"),
+    (analysis_reports, "products_bought_together"),
+    (analysis_reports, "revenue_at_sale_price"),
+    (late_loads, "late_load_backfill"),
     (topic_reports, "order_event_decode"),
     (topic_reports, "event_time_parse"),
     (topic_reports, "windowed_order_counts"),
