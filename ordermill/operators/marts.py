@@ -35,6 +35,15 @@ def _priced_completed(orders: DataFrame, products: DataFrame, start, end) -> Dat
     )
 
 
+def category_totals(orders: DataFrame, products: DataFrame, start=None, end=None) -> DataFrame:
+    """Completed orders, units and revenue per calendar day and category as stored, before any rounding or casts."""
+    return _priced_completed(orders, products, start, end).groupBy("date", "category").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+
+
 def daily_revenue(orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> DataFrame:
     """Revenue, completed orders, units and average order value per calendar day.
 
@@ -46,7 +55,21 @@ def daily_revenue(orders: DataFrame, products: DataFrame, start=None, end=None,
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("quantity").alias("total_quantity"),
     )
-    shaped = agg.select(
+    return _revenue_rows(agg, created_at)
+
+
+def revenue_from_categories(totals: DataFrame, created_at=None) -> DataFrame:
+    """The rows of :func:`daily_revenue`, summed from :func:`category_totals` instead of the orders."""
+    agg = totals.groupBy("date").agg(
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("order_count").alias("total_orders"),
+        F.sum("total_quantity").alias("total_quantity"),
+    )
+    return _revenue_rows(agg, created_at)
+
+
+def _revenue_rows(totals: DataFrame, created_at) -> DataFrame:
+    shaped = totals.select(
         "date",
         F.col("total_revenue").cast(schemas.MONEY).alias("total_revenue"),
         F.col("total_orders").cast("int").alias("total_orders"),
@@ -62,12 +85,12 @@ def daily_revenue(orders: DataFrame, products: DataFrame, start=None, end=None,
 
 def daily_category_orders(orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> DataFrame:
     """Completed orders, units and revenue per calendar day and category as stored."""
-    agg = _priced_completed(orders, products, start, end).groupBy("date", "category").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("revenue").alias("total_revenue"),
-    )
-    return conform_to_schema(agg.withColumn("created_at", load_time(created_at)), schemas.DAILY_CATEGORY_ORDERS)
+    return category_rows(category_totals(orders, products, start, end), created_at)
+
+
+def category_rows(totals: DataFrame, created_at=None) -> DataFrame:
+    """Category mart rows from :func:`category_totals`."""
+    return conform_to_schema(totals.withColumn("created_at", load_time(created_at)), schemas.DAILY_CATEGORY_ORDERS)
 
 
 def first_order_per_user(orders: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from ordermill.operators import marts
 from ordermill.operators.quality import enforce_gate, revenue_quality_gate
 from ordermill.operators.summary import daily_summary
 from ordermill.plans.warehouse import Warehouse
+from ordermill.session import checkpointed
 
 MART_NAMES = ("daily_revenue", "daily_category_orders", "daily_new_customers")
 
@@ -34,10 +35,16 @@ class RunResult:
 
 
 def mart_rows(orders: DataFrame, products: DataFrame, start, end, created_at=None) -> dict[str, DataFrame]:
-    """The three marts' rows for an inclusive range; revenue is zero-filled over it."""
+    """The three marts' rows for an inclusive range; revenue is zero-filled over it.
+
+    The range's orders are read and priced once: revenue is summed from the
+    totals per day and category, which are few.
+    """
+    totals = checkpointed(marts.category_totals(orders, products, start, end))
+    days = marts.calendar(orders.sparkSession, as_date(start), as_date(end))
     return {
-        "daily_revenue": marts.zero_filled_daily_revenue(orders, products, start, end, created_at),
-        "daily_category_orders": marts.daily_category_orders(orders, products, start, end, created_at),
+        "daily_revenue": marts.zero_fill_revenue(marts.revenue_from_categories(totals), days, created_at),
+        "daily_category_orders": marts.category_rows(totals, created_at),
         "daily_new_customers": marts.daily_new_customers(orders, products, start, end, created_at),
     }
 

@@ -107,18 +107,29 @@ def merged_orders(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_orders(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Upsert the valid incoming lines into the order table by order id; returns the new table.
+    """Upsert the valid incoming lines into the order table by order id; returns the new table."""
+    warehouse.ensure((ORDER_TABLE,))
+    return upsert_orders(warehouse, Warehouse.with_order_date(incoming_orders(lines)).checkpoint(eager=True))
+
+
+def touched_days(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """``order_date`` of the partitions that hold a row to be replaced or receive an incoming one."""
+    replaced = warehouse.table(ORDER_TABLE).join(incoming.select("order_id"), on="order_id", how="left_semi")
+    return replaced.select("order_date").union(incoming.select("order_date")).distinct()
 
-    Only the order-date partitions that hold a replaced row or receive an
-    incoming row are rewritten (a dynamic partition overwrite); every other
-    day of the table is left as it is. The rewritten days are checkpointed
-    first, because they are computed from the partitions being replaced.
+
+def upsert_orders(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Replace the rows of incoming order ids; returns the new table.
+
+    ``incoming`` has one row per order id, with its ``order_date``, and must not
+    be computed from the table. Only the order-date partitions that hold a
+    replaced row or receive an incoming row are rewritten (a dynamic partition
+    overwrite); every other day of the table is left as it is. The rewritten
+    days are checkpointed first, because they are computed from the partitions
+    being replaced.
     """
-    warehouse.ensure((ORDER_TABLE,))
-    incoming = Warehouse.with_order_date(incoming_orders(lines)).checkpoint(eager=True)
     current = warehouse.table(ORDER_TABLE)
-    replaced_days = current.join(incoming.select("order_id"), on="order_id", how="left_semi").select("order_date")
-    touched = {r[0] for r in replaced_days.union(incoming.select("order_date")).distinct().collect()}
+    touched = {r[0] for r in touched_days(warehouse, incoming).collect()}
     undated = None in touched
     days = sorted(d for d in touched if d is not None)
     if undated:
