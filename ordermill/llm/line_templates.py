@@ -7,10 +7,10 @@ have at the same place is constant; all others are variable fields. What is
 left of a line is its template. The tree is never built in one place: its
 nodes are grouping keys, so a busy leaf is counted by all tasks together.
 
-A template recurs if enough documents show it between lines of their own.
-Copies of one document show it between the same lines and count once, so a
-document isn't emptied because it has copies. The first document that has a
-recurring line keeps it.
+A template recurs if enough documents have it. Near copies of one document, told
+by the SimHash fingerprint of the whole text, count once, so a document isn't
+emptied because it has copies. The first document that has a recurring line
+keeps it.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from ordermill.llm.components import connected_components
 from ordermill.llm.corpus import checkpointed, read_corpus
+from ordermill.llm.near_duplicates import SHINGLE_WORDS, near_fingerprints
+from ordermill.llm.simhash import bit_counts, majority, shingle_hashes, words as text_words
 
 #: Leading words that lead from the word count to a leaf.
 DEPTH = 3
-#: Documents that have to show a template, each between lines of its own, before it is dropped.
+#: Documents that have to show a template before it is dropped; near copies count as one.
 MIN_DOCS = 5
 #: A template needs this many constant words, and this share of them.
 MIN_CONSTANT_WORDS = 3
@@ -55,9 +58,9 @@ def line_ids(text: str) -> list[int]:
 
 
 def parsed_lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """``doc_id``, ``line_id``, ``leaf`` and ``around`` (the lines before and after) of every line with enough words.
+    """``doc_id``, ``line_id``, ``leaf`` and ``fp`` (the document's fingerprint) of every line with enough words.
 
-    ``with_text`` adds the masked ``words``.
+    ``with_text`` gives the masked ``words`` in place of the fingerprint.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,24 +69,25 @@ def parsed_lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
             for at in range(0, len(texts), PARSED_AT_ONCE):
                 rows: list[tuple] = []
                 for doc_id, text in zip(ids[at : at + PARSED_AT_ONCE], texts[at : at + PARSED_AT_ONCE], strict=True):
-                    lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-                    known = [b"", *lines, b""]
-                    for i, line in enumerate(lines, 1):
+                    if not with_text:
+                        hashes = shingle_hashes(text_words(text), SHINGLE_WORDS)
+                        print_ = int(majority(bit_counts(hashes), len(hashes)))
+                    for line in text.encode("utf-8", "surrogatepass").split(b"\n"):
                         words = _masked(line).split()
                         if len(words) >= MIN_CONSTANT_WORDS:
                             leaf = xxhash.xxh64_intdigest(b"%d " % len(words) + b" ".join(words[:DEPTH])) - _HALF
-                            around = xxhash.xxh64_intdigest(known[i - 1] + b"\n" + known[i + 1]) - _HALF
-                            rows.append((doc_id, xxhash.xxh64_intdigest(_masked(line)) - _HALF, leaf, around, *([b" ".join(words).decode("utf-8", "replace")] if with_text else [])))
+                            last = b" ".join(words).decode("utf-8", "replace") if with_text else print_
+                            rows.append((doc_id, xxhash.xxh64_intdigest(_masked(line)) - _HALF, leaf, last))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=False)], names[: len(rows[0])]
+                        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names
                     )
 
-    names = ["doc_id", "line_id", "leaf", "around", "words"]
+    names = ["doc_id", "line_id", "leaf", "words" if with_text else "fp"]
     source = docs.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "text")
-    kinds = [to_arrow_type(source.schema["doc_id"].dataType), pa.int64(), pa.int64(), pa.int64(), pa.string()]
-    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, line_id long, leaf long, around long"
-    return source.mapInArrow(parse, schema + (", words string" if with_text else ""))
+    kinds = [to_arrow_type(source.schema["doc_id"].dataType), pa.int64(), pa.int64(), pa.string() if with_text else pa.int64()]
+    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, line_id long, leaf long, "
+    return source.mapInArrow(parse, schema + ("words string" if with_text else "fp long"))
 
 
 def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -116,9 +120,15 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """``doc_id`` and ``line_ids``: the lines that a document loses."""
     lines = checkpointed(parsed_lines(docs))
     templates = checkpointed(line_templates(docs, lines, min_docs))
-    hits = checkpointed(lines.select("doc_id", "around", "line_id").join(templates, "line_id"))
+    hits = checkpointed(lines.select("doc_id", "fp", "line_id").join(templates, "line_id"))
+    # Copies are reduced to one row here; only templates in enough different texts are worth a search for near copies.
+    shown = checkpointed(hits.groupBy("template", "fp").agg(F.min("doc_id").alias("doc_id")))
+    often = shown.groupBy("template").count().where(F.col("count") >= min_docs).select("template")
+    shown = checkpointed(shown.join(checkpointed(often), "template"))
+    copies = checkpointed(connected_components(near_fingerprints(checkpointed(shown.select("fp").distinct()))))
     recurring = (
-        hits.groupBy("template", "around")
+        shown.join(copies, F.col("fp") == F.col("node"), "left")
+        .groupBy("template", F.coalesce("component", "fp").alias("text"))
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template")
         .agg(F.count_distinct("doc_id").alias("docs"), F.min("doc_id").alias("first_id"))

@@ -61,6 +61,18 @@ def test_recurring_lines_go_except_in_their_first_document(corpus):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_paragraphs_and_blocks_recur_but_near_copies_do_not(corpus):
+    footer, licence = "Made up terms of use apply", ["You may copy this text", "You may change this text", "You may not sell this text"]
+    own = [[" ".join(prose(100 * i + k, 30)) for k in range(2)] for i in range(8)]
+    texts = ["\n".join([a, "", footer, "", b, *licence]) for a, b in own]
+    lines = [prose(7000 + k, 100) for k in range(4)]
+    copies = ["\n".join(" ".join(x) for x in [*lines[:3], [*lines[3], f"w{i}"]]) for i in range(8)]
+    rows = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(corpus(texts + copies)).collect()}
+    assert rows[0] == texts[0]
+    assert all(rows[i] == "\n".join([own[i][0], "", "", own[i][1]]) for i in range(1, 8))
+    assert [rows[8 + i] for i in range(8)] == copies
+
+
 @pytest.mark.parametrize("pass_chars", [decontamination.PASS_CHARS, 300])
 def test_benchmark_items_are_found_and_clean_texts_left(corpus, spark, pass_chars):
     items = [prose(i, 20 + 3 * i) for i in range(1, 9)]
