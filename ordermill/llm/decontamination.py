@@ -6,7 +6,8 @@ the item get a SimHash fingerprint. An index over the blocks of the items'
 fingerprints returns every item within the Hamming radius: if two fingerprints
 differ in at most RADIUS bits, one of the BLOCKS blocks differs in at most
 RADIUS // BLOCKS bits, and the index lists each item under all such values. The
-weighted similarity of the shingles then decides.
+weighted similarity of the shingles then decides. A document shorter than the
+item is one window as a whole.
 
 A window that shares no shingle with an item has similarity zero, so skipping
 the rest of a text loses nothing.
@@ -107,7 +108,7 @@ class ItemIndex:
         starts: dict[int, set[int]] = defaultdict(set)
         for at in np.flatnonzero(self.seen[(codes & np.uint64(len(self.seen) - 1)).astype(np.int64)]).tolist():
             for size in self.sizes.get(int(codes[at]), ()):
-                starts[size].update(range(max(0, at + SHINGLE_WORDS - size), min(at, len(words) - size) + 1))
+                starts[size].update(range(max(0, at + SHINGLE_WORDS - size), min(at, max(0, len(words) - size)) + 1))
         best: dict[int, tuple[float, int, int]] = {}
         for size, firsts in starts.items():
             for first in sorted(firsts):
@@ -118,7 +119,7 @@ class ItemIndex:
                     for i in near:
                         like = weighted_similarity(weights, self.weights[i])
                         if like >= MIN_SIMILARITY and like > best.get(i, (0,))[0]:
-                            best[i] = (like, first, size)
+                            best[i] = (like, first, min(size, len(words)))
         return best
 
 

@@ -81,7 +81,8 @@ def test_benchmark_items_are_found_and_clean_texts_left(corpus, spark, pass_char
     texts += [" ".join(items[0]).upper().replace(" ", ",\n"), " ".join(items[1][:9]), " ".join(items[7][1:])]
     docs = corpus(texts + [" ".join(prose(i, 300)) for i in range(300, 320)] + ODD_TEXTS)
     found = decontamination.benchmark_matches(docs, table, pass_chars).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)} | {(8, 0), (10, 7)} - ({(10, 7)} - {(r.doc_id, r.item_id) for r in found})
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)} | {(8, 0), (10, 7)}
+    assert next((r.first_word, r.n_words) for r in found if r.doc_id == 10) == (0, len(items[7]) - 1)
     assert all(r.first_word == 50 for r in found if r.doc_id < 8)
     assert decontamination.drop_contaminated(docs, table).count() == docs.count() - len({r.doc_id for r in found})
     assert decontamination.drop_contaminated(docs, table.limit(0)).count() == docs.count()
