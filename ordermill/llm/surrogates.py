@@ -6,6 +6,11 @@ with a secret key: the same person or number reads the same everywhere, and two
 different ones never fall together. A surrogate that another entity has, or that
 occurs as a real entity, is drawn again.
 
+Names are drawn part by part, so that a full name and its short forms agree. A
+name found after a title is replaced in the whole text, also where it stands
+without the title or in part. An initial follows the given name that it stands
+for, if the text has just one that fits.
+
 A name keeps its title, script, length class of parts and, where the given name
 is known, its gender; numbers keep their layout, country code and checksum.
 """
@@ -26,11 +31,15 @@ from ordermill.llm.corpus import checkpointed, read_corpus
 DEFAULT_KEY = "surrogates"
 
 _MAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
-_NAME = re.compile(
-    r"(?:(?<=\bMr\. )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bDr\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bSeñor )|(?<=\bSeñora )|(?<=\bMadame )|(?<=\bMonsieur ))"
-    r"[^\W\d_]\w+(?: [^\W\d_a-zà-ÿ]\w+)?"
-)
 TITLES = ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Herr ", "Frau ", "Señor ", "Señora ", "Madame ", "Monsieur ")
+#: One title or several, as in "Frau Dr. ".
+_TITLE = re.compile(rf"\b(?:{'|'.join(map(re.escape, TITLES))})+")
+#: Letters with their combining accents.
+_LETTERS = re.compile(r"(?:[^\W\d_][\u0300-\u036f]*)+")
+#: Initials, or a word with its hyphens and apostrophes but without a genitive's.
+_PART = re.compile(rf"(?:[^\W\d_]\.-?)+|{_LETTERS.pattern}(?:[-'’](?![sS]\b){_LETTERS.pattern})*")
+#: Small words within a name; they tell nobody apart and stay.
+PARTICLES = frozenset("af al av bin da das de degli dei del della den der di do dos du el ibn la las le los van vom von y zu zum zur".split())
 #: Stretches of digits and separators; only these are looked at for numbers.
 _DIGITS = re.compile(r"[+(\d][\d .()+-]{5,}\d")
 #: Kinds of numbers; at one place the first that matches wins.
@@ -50,12 +59,64 @@ GIVEN_NAMES = {
 LETTERS = {"Latin": ("aeiou", "bdfgklmnprstv"), "Cyrillic": ("аеиоу", "бвгдзклмнпрст"), "Greek": ("αεηιου", "βγδζκλμνπρστ")}
 
 
+def _name_end(text: str, at: int) -> int:
+    """Where the name that starts at ``at`` ends; ``at`` itself if there is none.
+
+    Any word can be the first. Capitalised words and initials follow, also after
+    particles. In scripts without capitals, one more word belongs to the name.
+    """
+    end, n = at, 0
+    while part := _PART.match(text, at):
+        word = part[0]
+        if word not in PARTICLES:
+            cased = word.lower() != word.upper()
+            if n and (word[0] == word[0].lower() if cased else n > 1):
+                break
+            end, n = part.end(), n + 1
+        at = part.end() if word.endswith(".") and text[part.end() : part.end() + 1] != " " else part.end() + 1
+        if at > part.end() and text[part.end() : at] != " ":
+            break
+    return end
+
+
+def name_parts(name: str) -> list[str]:
+    """The parts of a name that get surrogates, as written."""
+    return [part for part in _LETTERS.findall(name) if part not in PARTICLES]
+
+
+def _find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """Names after a title, and every other mention of their parts; told apart by their parts in lower case."""
+    places = [(m.end(), _name_end(text, m.end())) for m in _TITLE.finditer(text)]
+    places = [(start, end) for start, end in places if end > start]
+    known = {form for start, end in places for part in name_parts(text[start:end]) if len(part) > 1 for form in (part, part.upper())}
+    if known:
+        part = f"(?:{'|'.join(map(re.escape, sorted(known, key=lambda x: (-len(x), x))))})(?![\\w\u0300-\u036f])"
+        again = re.compile(rf"(?<!\w)(?:[^\W\d_]\.[ -]?)*{part}(?:(?: |-|'|’| (?:[^\W\d_]\. ?)+){part})*")
+        titled = iter([*places, (len(text), len(text))])
+        start, end, at = *next(titled), 0
+        while m := again.search(text, at):
+            while end <= m.start() and start < len(text):
+                start, end = next(titled)
+            if m.end() <= start:
+                places.append(m.span())
+            at = max(m.end(), end) if m.end() > start else m.end()
+    each = [(start, end, [part.lower() for part in name_parts(text[start:end])]) for start, end in places]
+    given: dict[tuple[str, str], set[str]] = {}
+    for _, _, parts in each:
+        for part in parts[:-1]:
+            if len(part) > 1:
+                given.setdefault((part[0], parts[-1]), set()).add(part)
+    full = lambda part, family: next(iter(given[part, family])) if len(given.get((part, family), ())) == 1 else part
+    return [(start, end, "name", " ".join([*(full(part, parts[-1]) for part in parts[:-1]), parts[-1]])) for start, end, parts in each if parts]
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """``start``, ``end``, ``kind`` and what tells the entity apart: its letters in lower case, or its digits."""
     text = text or ""
     found = [(m.start(), m.end(), "mail", m[0].lower()) for m in _MAIL.finditer(text)] if "@" in text else []
     if any(title in text for title in TITLES):
-        found += [(m.start(), m.end(), "name", m[0].lower()) for m in _NAME.finditer(text)]
+        # Names within mail addresses are replaced with the address.
+        found += _find_names(_MAIL.sub(lambda m: "@" * len(m[0]), text) if found else text)
     for stretch in _DIGITS.finditer(text):
         for m in _NUMBER.finditer(text, stretch.start(), stretch.end() + 1):
             found.append((m.start(), m.end(), m.lastgroup, re.sub(r"\D", "", m[0]) if m.lastgroup != "ip" else m[0]))
@@ -97,7 +158,7 @@ def _luhn_digit(digits: str) -> str:
 
 
 def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
-    """A replacement in the form in which ``find_entities`` names entities; another one for each attempt."""
+    """A replacement for an entity, or for one part of a name, in lower case; another one for each attempt."""
     draws = _Draws(key, kind, entity, attempt)
     if kind == "ip":
         return ".".join(str(1 + draws.below(254)) for _ in range(4))
@@ -113,17 +174,20 @@ def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
         host, _, top = domain.rpartition(".")
         # One more letter for each attempt: very short addresses would run out of others.
         return f"{_new_letters(name + 'x' * attempt, draws)}@{_new_letters(host, draws)}.{top}"
-    given, *family = entity.split(" ")
-    same_gender = next((names for names in GIVEN_NAMES.values() if given.title() in names), None)
-    new = same_gender[draws.below(len(same_gender))].lower() if same_gender and family else _new_letters(given + "x" * attempt, draws)
-    return " ".join([new, *(_new_letters(part + "x" * attempt, draws) for part in family)])
+    same_gender = next((names for names in GIVEN_NAMES.values() if entity.title() in names), None)
+    if same_gender:
+        # Double names, and longer ones, once the single ones are likely to be taken.
+        return "-".join(same_gender[draws.below(len(same_gender))].lower() for _ in range(1 + attempt // 3))
+    return _new_letters(entity + "x" * attempt, draws)
 
 
 def in_format_of(original: str, kind: str, new: str) -> str:
-    """The surrogate with the original's separators or capitals."""
+    """The surrogate with the original's separators or capitals; for an initial, its first letter."""
     if kind in ("card", "phone"):
         digits = iter(new)
         return re.sub(r"\d", lambda _: next(digits), original)
+    if kind == "name" and len(original) == 1:
+        new = new[0]
     if original.isupper() and any(c.isalpha() for c in original):
         return new.upper()
     return new.title() if kind == "name" else new
@@ -169,7 +233,13 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     def rewrite(text: str, names: dict[tuple[str, str], str]) -> str:
         out, at = [], 0
         for start, end, kind, entity in find_entities(text):
-            out += [text[at:start], in_format_of(text[start:end], kind, names[kind, entity])]
+            old = text[start:end]
+            if kind == "name":
+                parts = iter(entity.split(" "))
+                new = _LETTERS.sub(lambda m: m[0] if m[0] in PARTICLES else in_format_of(m[0], "name", names["name", next(parts)]), old)
+            else:
+                new = in_format_of(old, kind, names[kind, entity])
+            out += [text[at:start], new]
             at = end
         return "".join([*out, text[at:]])
 
@@ -179,7 +249,9 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
     with_any = docs.withColumn("_found", entities("text"))
     some = with_any.where(F.size("_found") > 0).withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
-    mentions = checkpointed(some.select("_row", F.explode("_found").alias("found")).select("_row", "found.*").distinct())
+    found = some.select("_row", F.explode("_found").alias("found")).select("_row", "found.*")
+    drawn_for = F.when(F.col("kind") == "name", F.split("entity", " ")).otherwise(F.array("entity"))
+    mentions = checkpointed(found.select("_row", "kind", F.explode(drawn_for).alias("entity")).distinct())
     named = assign_surrogates(checkpointed(mentions.select("kind", "entity").distinct()), key)
     given = mentions.join(named, ["kind", "entity"]).groupBy("_row").agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("_given"))
     changed = some.join(given, "_row").withColumn("text", rewritten("text", "_given")).withColumn("n_replaced", F.size("_found"))
