@@ -1,15 +1,14 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF weights over telling terms:
-those much more frequent in toxic than in other examples. A term is the start of
-a word, which holds for its inflected forms too, or the fact that a text has it
-twice or three times. The examples lie in an
-inverted index whose postings are cut into blocks. The largest weight of each
-word in each block bounds what any example there can reach, so most blocks are
-skipped and the nearest examples are still exact.
-
-A text without a telling term is like the examples without one, and gets their
-share of toxic labels.
+Texts are compared by the cosine of their TF-IDF weights over all terms. Telling
+terms, those much more frequent in toxic than in other examples, weigh more. A
+term is the start of a word, which holds for its inflected forms too, or the fact
+that a text has it twice or three times. Every text is compared with every
+example: common terms by a matrix product for many texts at once, rare ones by
+an inverted index.
+
+A text without a near example gets the share of toxic labels among the examples
+without a telling term.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,15 @@ EXAMPLES = 3_000
 #: A telling term is in this many toxic examples, and this many times as frequent there as in others.
 MIN_EXAMPLES = 5
 MIN_LIFT = 5.0
+TELLING_WEIGHT = 10.0
 NEIGHBOURS = 15
-BLOCK = 64
-#: Similarity with which the overall share of toxic examples votes along.
+#: Examples vote by this power of their similarity, so that a copy outvotes texts that share only common words.
+VOTE_POWER = 4
+#: A term in more than this share of the examples is common.
+COMMON_SHARE = 0.05
+#: Texts compared at a time.
+COMPARED_AT_ONCE = 64
+#: The vote of the share of toxic examples among those without a telling term.
 PRIOR_WEIGHT = 0.5
 #: Letters of a word's start, and how many repeats of it are told apart.
 STEM = 5
@@ -57,69 +64,86 @@ def held_out(doc_id: Column) -> Column:
 
 
 @dataclass
-class BlockMaxIndex:
-    """Unit vectors of examples as postings by word; ``offsets`` and ``largest`` are by word and block."""
+class ExampleIndex:
+    """Unit vectors of examples as postings by term; those of term ``i`` lie from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     idf: dict[str, tuple[int, float]]
     ids: np.ndarray
     toxic: np.ndarray
-    examples: list[np.ndarray]
-    weights: list[np.ndarray]
+    examples: np.ndarray
+    weights: np.ndarray
     offsets: np.ndarray
-    largest: np.ndarray
     share_without: float
 
     @classmethod
-    def build(cls, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float]) -> BlockMaxIndex:
-        """``examples``: id, label and counts of telling terms."""
-        places = {word: (i, value) for i, (word, value) in enumerate(sorted(idf.items()))}
-        # Examples with the same words lie together, which keeps the blocks' bounds tight.
-        some = sorted((e for e in examples if e[2]), key=lambda e: (sorted(e[2]), e[0]))
-        without = [e[1] for e in examples if not e[2]]
-        postings: list[list[tuple[int, float]]] = [[] for _ in places]
-        for at, (_, _, counts) in enumerate(some):
-            for place, weight in _unit(counts, places):
-                postings[place].append((at, weight))
-        blocks = len(some) // BLOCK + 1
-        lists = [np.array([p[0] for p in own], np.int64) for own in postings]
-        weights = [np.array([p[1] for p in own]) for own in postings]
-        offsets = np.array([np.searchsorted(own, np.arange(blocks + 1) * BLOCK) for own in lists], np.int64).reshape(len(places), blocks + 1)
-        largest = np.zeros((len(places), blocks))
-        for place, (own, weight) in enumerate(zip(lists, weights, strict=True)):
-            np.maximum.at(largest[place], own // BLOCK, weight)
-        ids, toxic = (np.array([e[k] for e in some]) for k in (0, 1))
-        return cls(places, ids, toxic, lists, weights, offsets, largest, (sum(without) + 0.5) / (len(without) + 2))
+    def build(cls, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], telling: frozenset[str] = frozenset()) -> ExampleIndex:
+        """``examples``: id, label and counts of terms."""
+        seen = Counter(term for e in examples for term in e[2])
+        # Common terms come first, so that they can be taken together.
+        places = {term: (i, idf[term]) for i, term in enumerate(sorted(idf, key=lambda t: (-seen[t], t)))}
+        without = [e[1] for e in examples if telling.isdisjoint(e[2])]
+        vectors = [_unit(e[2], places) for e in examples]
+        terms = np.concatenate([np.zeros(0, np.int32), *(v[0] for v in vectors)])
+        order = np.argsort(terms, kind="stable")
+        owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(v[0]) for v in vectors])
+        weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)])
+        ids, toxic = (np.array([e[k] for e in examples], np.int64) for k in (0, 1))
+        offsets = np.searchsorted(terms[order], np.arange(len(places) + 1))
+        return cls(places, ids, toxic, owners[order], weights[order], offsets, (sum(without) + 0.5) / (len(without) + 2))
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The weights of common terms by term and example. Made in each task, as the postings are smaller to send."""
+        n = int((np.diff(self.offsets) > COMMON_SHARE * len(self.ids)).sum())
+        table, end = np.zeros((n, len(self.ids))), self.offsets[n]
+        table[np.repeat(np.arange(n), np.diff(self.offsets[: n + 1])), self.examples[:end]] = self.weights[:end]
+        return table
+
+    def similarities(self, texts: list[dict[str, int]]) -> np.ndarray:
+        """The cosine of each text, given by its counts of terms, and each example."""
+        unseen = float(np.log(len(self.ids) + 1))
+        vectors = [_unit(counts, self.idf, unseen) for counts in texts]
+        queries = np.zeros((len(texts), len(self.common)))
+        for query, (places, weights) in zip(queries, vectors, strict=True):
+            often = places < len(self.common)
+            query[places[often]] = weights[often]
+        scores = queries @ self.common
+        for own, (places, weights) in zip(scores, vectors, strict=True):
+            rare = places >= len(self.common)
+            for start, end, weight in zip(self.offsets[places[rare]].tolist(), self.offsets[places[rare] + 1].tolist(), weights[rare].tolist(), strict=True):
+                own[self.examples[start:end]] += weight * self.weights[start:end]
+        return scores
 
     def nearest(self, counts: dict[str, int]) -> list[tuple[float, int]]:
         """Similarity and place of the nearest examples, exact; equal ones by place."""
-        query = _unit(counts, self.idf)
-        bounds = sum(weight * self.largest[place] for place, weight in query)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < -best[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for place, weight in query:
-                own = slice(self.offsets[place, block], self.offsets[place, block + 1])
-                scores[self.examples[place][own] - block * BLOCK] += weight * self.weights[place][own]
-            best = sorted(best + [(-scores[i], int(block * BLOCK + i)) for i in np.flatnonzero(scores).tolist()])[:NEIGHBOURS]
-        return [(-s, i) for s, i in best]
-
-    def score(self, counts: dict[str, int]) -> tuple[float, list[dict]]:
-        """The share of toxic votes, each weighing its similarity, and the examples that voted."""
-        near = self.nearest(counts) if counts else []
-        votes = sum(s * self.toxic[i] for s, i in near) + PRIOR_WEIGHT * self.share_without
-        evidence = [{"doc_id": int(self.ids[i]), "similarity": float(s), "toxic": int(self.toxic[i])} for s, i in near]
-        return float(votes / (sum(s for s, _ in near) + PRIOR_WEIGHT)), evidence
-
-
-def _unit(counts: dict[str, int], idf: dict[str, tuple[int, float]]) -> list[tuple[int, float]]:
-    weights = [(idf[w][0], (1 + np.log(n)) * idf[w][1]) for w, n in sorted(counts.items()) if w in idf]
-    size = np.sqrt(sum(x * x for _, x in weights)) or 1.0
-    return [(place, x / size) for place, x in weights]
-
-
-def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> BlockMaxIndex:
+        return _largest(self.similarities([counts])[0])
+
+    def score(self, texts: list[dict[str, int]]) -> Iterator[tuple[float, list[dict]]]:
+        """For each text the share of toxic votes, and the examples that voted."""
+        for own in self.similarities(texts):
+            near = _largest(own)
+            votes = sum(s**VOTE_POWER * self.toxic[i] for s, i in near) + PRIOR_WEIGHT * self.share_without
+            evidence = [{"doc_id": int(self.ids[i]), "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]
+            yield float(votes / (sum(s**VOTE_POWER for s, _ in near) + PRIOR_WEIGHT)), evidence
+
+
+def _largest(scores: np.ndarray) -> list[tuple[float, int]]:
+    least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0.0
+    near = np.flatnonzero((scores >= least) & (scores > 0))
+    near = near[np.argsort(-scores[near], kind="stable")][:NEIGHBOURS]
+    return list(zip(scores[near].tolist(), near.tolist(), strict=True))
+
+
+def _unit(counts: dict[str, int], idf: dict[str, tuple[int, float]], unseen: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Places and weights of a text's terms as a unit vector; terms that no example has only add to its length."""
+    known = [(*idf[term], n) for term, n in counts.items() if term in idf]
+    places, values, numbers = (np.array([k[i] for k in known], kind) for i, kind in enumerate((np.int32, float, float)))
+    weights = (1 + np.log(numbers)) * values
+    other = sum((1 + log(n)) ** 2 for term, n in counts.items() if term not in idf) * unseen**2 if len(known) < len(counts) else 0.0
+    return places, weights / (np.sqrt(weights @ weights + other) or 1.0)
+
+
+def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     """An index of at most ``examples`` toxic and as many other documents from ``labels`` (``doc_id``, ``toxic``)."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     pick = lambda label: known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
@@ -132,26 +156,30 @@ def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> B
     texts = checkpointed(docs.join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", terms("text").alias("terms")))
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(1):
-        return BlockMaxIndex.build([(r.doc_id, 0, {}) for r in texts.select("doc_id").collect()], {})
+        return ExampleIndex.build([(r.doc_id, 0, {}) for r in texts.select("doc_id").collect()], {})
     seen = texts.select("toxic", F.explode("terms.term").alias("term")).groupBy("term").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     )
     lift = (F.col("bad") / sizes[1]) / ((F.col("good") + 1) / (sizes.get(0, 0) + 1))
-    telling = seen.where((F.col("bad") >= MIN_EXAMPLES) & (lift >= MIN_LIFT)).collect()
-    idf = {r.term: float(np.log((sum(sizes.values()) + 1) / (r.bad + r.good))) for r in telling}
-    found = texts.select("doc_id", "toxic", F.filter("terms", lambda t: t["term"].isin(sorted(idf))).alias("terms")).collect()
-    return BlockMaxIndex.build([(r.doc_id, r.toxic, {t.term: t.n for t in r.terms}) for r in found], idf)
+    known = seen.select("term", (F.col("bad") + F.col("good")).alias("n"), ((F.col("bad") >= MIN_EXAMPLES) & (lift >= MIN_LIFT)).alias("telling")).collect()
+    telling = frozenset(r.term for r in known if r.telling)
+    idf = {r.term: log((sum(sizes.values()) + 1) / r.n) * (TELLING_WEIGHT if r.telling else 1) for r in known}
+    same = {term: term for term in idf}
+    found = texts.select("doc_id", "toxic", F.col("terms.term").alias("terms"), F.col("terms.n").alias("counts")).orderBy("doc_id").collect()
+    counted = [(r.doc_id, r.toxic, {same[t]: n for t, n in zip(r.terms or (), r.counts or (), strict=True)}) for r in found]
+    return ExampleIndex.build(counted, idf, telling)
 
 
-def score_toxicity(docs: DataFrame, index: BlockMaxIndex) -> DataFrame:
-    """``doc_id``, ``score`` from 0 to 1, and ``evidence``: the nearest examples. Null and empty texts have no telling term."""
+def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+    """``doc_id``, ``score`` from 0 to 1, and ``evidence``: the nearest examples. Null and empty texts have none."""
     evidence = "evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = ({term: n for term, n in text_terms(t).items() if term in index.idf} for t in batch.text)
-            rows = [(doc_id, *index.score(own)) for doc_id, own in zip(batch.doc_id, counts, strict=True)]
-            yield pd.DataFrame(rows, columns=["doc_id", "score", "evidence"]).astype({"doc_id": batch.doc_id.dtype})
+            for at in range(0, len(batch), COMPARED_AT_ONCE):
+                part = batch.iloc[at : at + COMPARED_AT_ONCE]
+                rows = [(doc_id, *own) for doc_id, own in zip(part.doc_id, index.score([text_terms(t) for t in part.text]), strict=True)]
+                yield pd.DataFrame(rows, columns=["doc_id", "score", "evidence"]).astype({"doc_id": batch.doc_id.dtype})
 
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, {evidence}")
 
