@@ -1,7 +1,7 @@
 """Phrases whose words belong together, mined length by length over sorted occurrence relations.
 
-The occurrences of frequent words are stored once, one array of keys a document,
-in the order of the text; a gap of zero stands between words that aren't
+The occurrences of frequent words are stored once, as arrays of keys in the order
+of the text; a gap of zero stands between words that aren't
 neighbours in one piece of text. Occurrences of a longer phrase come from joining
 the relation with itself at neighbouring places, a merge of two sorted sides that
 lie in the same task. They are counted by group, and only occurrences in frequent
@@ -39,6 +39,8 @@ TOP = 2000
 FILTER_BITS = 1 << 26
 #: Places joined at a time, which bounds a task's memory.
 PLACES = 1 << 22
+#: Places in a stored array, unless no gap comes for longer. Readers hold thousands of arrays at once.
+STORED_PLACES = 256
 #: Ranks are first taken in this many parts of a language, so that no task sorts all phrases of a large one.
 RANK_PARTS = 64
 #: Key of a place between two words that aren't neighbours, and of nothing between two spaces.
@@ -101,7 +103,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def word_occurrences(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``keys``: a document's frequent words in order, as far as they have a frequent neighbour, with gaps of zero."""
+    """``keys``: frequent words with a frequent neighbour in the order of the text, each array ending with a gap."""
     known = texts.sparkSession.sparkContext.broadcast(bits)
 
     class Keys(dict):
@@ -123,11 +125,14 @@ def word_occurrences(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 own = keys.get(lang) or keys.setdefault(lang, Keys(lang))
                 words = split_words(text)
                 found.append(_with_neighbours(np.fromiter(map(own.__getitem__, words), np.int64, len(words))))
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-            yield pa.RecordBatch.from_arrays([column], ["keys"])
+            flat = np.concatenate([np.zeros(0, np.int64), *found])
+            if len(flat):
+                gaps = np.flatnonzero(flat == GAP) + 1
+                cuts = np.searchsorted(gaps, np.arange(STORED_PLACES, len(flat) + STORED_PLACES, STORED_PLACES))
+                ends = np.unique(np.append(0, gaps[np.minimum(cuts, len(gaps) - 1)])).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["keys"])
 
-    return texts.mapInArrow(occurrences, "keys array<long>").where(F.size("keys") > 0)
+    return texts.mapInArrow(occurrences, "keys array<long>")
 
 
 def _with_neighbours(keys: np.ndarray) -> np.ndarray:
@@ -156,7 +161,7 @@ def join_neighbours(words: np.ndarray, length: int, frequent: list[np.ndarray])
 
 
 def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The occurrences of many documents in one array. Every document's end with a gap, so none run together."""
+    """Many stored arrays in one. Each ends with a gap, so none run together."""
     for batch in batches:
         column = batch["keys"]
         ends, start = np.asarray(column.offsets), 0
