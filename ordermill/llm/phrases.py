@@ -11,16 +11,19 @@ A phrase can only be frequent if its parts are. Which groups are frequent goes t
 the tasks as a bitmap of fixed size, however many there are. A group that shares
 its bit with a frequent one is merely counted in vain, as its own count decides.
 
-Words are known by 64-bit hashes of their language and text, and phrases by a
-polynomial of these, until the few that are left get their text back.
+Words are known by 64-bit hashes of their language and text, and a phrase by the
+two phrases that were joined into it, until the few that are left get their text
+back.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,7 +48,8 @@ STORED_PLACES = 256
 RANK_PARTS = 64
 #: Key of a place between two words that aren't neighbours, and of nothing between two spaces.
 GAP, NOTHING = 0, 1
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Odd numbers with mixed bits.
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: A-Z in lower case, a tab as a space, and every end of a piece as a line feed.
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\x0d", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n"
@@ -63,9 +67,9 @@ def word_key(lang: str, word: bytes) -> int:
     return key if key not in (GAP, NOTHING) else 2
 
 
-def _joined(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
-    """Keys of phrases that each get one more word."""
-    return (keys.view(np.uint64) * _MULTIPLIER + more.view(np.uint64)).view(np.int64)
+def joined_key(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The keys of phrases from those of all but the last and all but the first word."""
+    return (first.view(np.uint64) * _FACTORS[0] + rest.view(np.uint64) * _FACTORS[1]).view(np.int64)
 
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -143,21 +147,24 @@ def _with_neighbours(keys: np.ndarray) -> np.ndarray:
 
 
 def join_neighbours(words: np.ndarray, length: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of all phrases of ``length`` words whose shorter parts are in frequent groups.
+    """The keys of both parts of all phrases of ``length`` words whose parts are in frequent groups.
 
-    ``frequent`` has the bitmaps of 2, 3, ... words. Both sides of a join are
-    sorted by place, so a phrase and the one that starts a word later are
-    neighbours in them.
+    The parts of a phrase are all but its last word and all but its first.
+    ``frequent`` has the bitmaps of 2, 3, ... words. The relation is sorted by
+    place, so the two sides of a join are next to each other in it.
     """
+
+    def follows(places: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(places[1:] == places[:-1] + 1)
+
     places, keys = np.flatnonzero(words != GAP), words[words != GAP]
-    for n in range(2, length + 1):
-        if n > 2:
-            kept = _has(frequent[n - 3], keys)
-            places, keys = places[kept], keys[kept]
-        follows = np.flatnonzero(places[1:] == places[:-1] + 1)
-        places = places[follows]
-        keys = _joined(keys[follows], words[places + n - 1])
-    return places, keys
+    for bits in frequent[: length - 2]:
+        pairs = follows(places)
+        places, keys = places[pairs], joined_key(keys[pairs], keys[pairs + 1])
+        kept = _has(bits, keys)
+        places, keys = places[kept], keys[kept]
+    pairs = follows(places)
+    return keys[pairs], keys[pairs + 1]
 
 
 def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -171,49 +178,44 @@ def _flat(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             start = end
 
 
-def phrase_counts(occurrences: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFrame:
-    """``key`` and ``n`` of the phrases of ``length`` words whose parts are frequent."""
+def phrase_counts(occurrences: DataFrame, length: int, frequent: list[np.ndarray], min_count: int) -> DataFrame:
+    """``key``, ``first``, ``rest`` and ``a`` of the phrases of ``length`` words that occur ``min_count`` times."""
     known = occurrences.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _flat(batches):
-            keys, n = np.unique(join_neighbours(words, length, known.value)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+            first, rest = join_neighbours(words, length, known.value)
+            _, example, n = np.unique(joined_key(first, rest), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (first[example], rest[example], n.astype(np.int64))], ["first", "rest", "n"])
 
-    return occurrences.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    @F.pandas_udf("long")
+    def key(first: pd.Series, rest: pd.Series) -> pd.Series:
+        return pd.Series(joined_key(first.to_numpy(), rest.to_numpy()))
 
+    counts = occurrences.mapInArrow(count, "first long, rest long, n long").groupBy("first", "rest").agg(F.sum("n").alias("a"))
+    return checkpointed(counts.where(F.col("a") >= min_count)).select(key("first", "rest").alias("key"), "first", "rest", "a")
 
-def phrase_parts(occurrences: DataFrame, max_words: int, frequent: list[np.ndarray]) -> DataFrame:
-    """For phrases in frequent groups: ``key``, the keys of their ``words``, of both sides of each cut, and of the phrases ``within``."""
-    known = occurrences.sparkSession.sparkContext.broadcast(frequent)
-    lists = ("words", "firsts", "rests", "within")
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _flat(batches):
-            for length in range(2, max_words + 1):
-                places, keys = join_neighbours(words, length, known.value)
-                kept = _has(known.value[length - 2], keys)
-                keys, first = np.unique(keys[kept], return_index=True)
-                places = places[kept][first]
-                runs = {}
-                for start in range(length):
-                    runs[start, start + 1] = words[places + start]
-                    for end in range(start + 2, length + 1):
-                        runs[start, end] = _joined(runs[start, end - 1], words[places + end - 1])
-                own = (
-                    [runs[i, i + 1] for i in range(length)],
-                    [runs[0, i] for i in range(1, length)],
-                    [runs[i, length] for i in range(1, length)],
-                    [run for (start, end), run in runs.items() if 1 < end - start < length],
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *(_lists(columns, len(keys)) for columns in own)], ["key", *lists])
-
-    return occurrences.mapInArrow(parts, "key long, " + ", ".join(f"{c} array<long>" for c in lists)).dropDuplicates(["key"])
-
-
-def _lists(columns: list[np.ndarray], rows: int) -> pa.ListArray:
-    values = np.stack(columns, axis=1).ravel() if columns else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * len(columns)), pa.array(values))
+def with_parts(counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """Counted phrases with the keys of their ``words``, of both sides of each cut, and of the phrases ``within``.
+
+    ``shorter`` has these for the phrases of one word less, which ``first`` and
+    ``rest`` are; None if those are words.
+    """
+    first, rest = F.col("first"), F.col("rest")
+    if shorter is None:
+        none = F.array().cast("array<long>")
+        return counts.select("key", "a", F.array(first, rest).alias("words"), F.array(first).alias("firsts"), F.array(rest).alias("rests"), none.alias("within"))
+    known = shorter.select("key", "words", "firsts", "rests", "within")
+    left, right = (known.select([F.col(c).alias(f"{side}_{c}") for c in known.columns]) for side in ("left", "right"))
+    return counts.join(left, first == F.col("left_key")).join(right, rest == F.col("right_key")).select(
+        "key",
+        "a",
+        F.array_append("left_words", F.element_at("right_words", -1)).alias("words"),
+        F.array_append("left_firsts", first).alias("firsts"),
+        F.array_prepend("right_rests", rest).alias("rests"),
+        F.array_distinct(F.concat(F.array(first, rest), "left_within", "right_within")).alias("within"),
+    )
 
 
 def association(a: Column, first: Column, rest: Column) -> Column:
@@ -241,17 +243,13 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     stored = new_workspace(spark, "phrases")
     word_occurrences(texts, frequent_bits(words)).write.parquet(stored)
     occurrences = spark.read.schema("keys array<long>").parquet(stored)
-    frequent, counts = [], []
+    frequent, phrases = [], []
     for length in range(2, max_words + 1):
-        counts.append(checkpointed(phrase_counts(occurrences, length, frequent).where(F.col("n") >= min_count)))
-        frequent.append(frequent_bits(counts[-1]))
-
-    n_of = words.select("key", "n")
-    phrases = n_of.limit(0)
-    for own in counts:
-        n_of, phrases = n_of.unionByName(own), phrases.unionByName(own)
-    parts = phrase_parts(occurrences, max_words, frequent)
-    candidates = checkpointed(phrases.withColumnRenamed("n", "a").join(parts, "key"))
+        counts = phrase_counts(occurrences, length, frequent, min_count)
+        phrases.append(checkpointed(with_parts(counts, phrases[-1] if phrases else None)))
+        frequent.append(frequent_bits(phrases[-1]))
+    candidates = reduce(DataFrame.unionByName, phrases)
+    n_of = words.select("key", "n").unionByName(candidates.select("key", F.col("a").alias("n")))
 
     longer = candidates.select(F.explode("within").alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))
     covered = F.coalesce(F.col("longer"), F.lit(0)) * 100 >= F.col("a") * COVERED_PERCENT
