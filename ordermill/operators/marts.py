@@ -93,6 +93,36 @@ def category_rows(totals: DataFrame, created_at=None) -> DataFrame:
     return conform_to_schema(totals.withColumn("created_at", load_time(created_at)), schemas.DAILY_CATEGORY_ORDERS)
 
 
+def purchase_key() -> Column:
+    """An order as a struct that sorts by time, then order id, product id and quantity, nulls last."""
+    return F.struct(
+        F.col("order_timestamp").alias("ts"),
+        F.col("order_id").isNull().alias("oid_null"),
+        F.col("order_id").alias("oid"),
+        F.col("product_id").isNull().alias("pid_null"),
+        F.col("product_id").alias("pid"),
+        F.col("quantity").isNull().alias("qty_null"),
+        F.col("quantity").alias("qty"),
+    )
+
+
+def purchases(orders: DataFrame) -> DataFrame:
+    """Completed orders that can be a user's first: those with a time and a user."""
+    return completed_orders(orders).where(F.col("order_timestamp").isNotNull() & F.col("user_id").isNotNull())
+
+
+def first_order_rows(firsts: DataFrame) -> DataFrame:
+    """Full order rows from ``user_id`` and ``first``, a :func:`purchase_key`."""
+    return firsts.select(
+        "user_id",
+        F.col("first.oid").alias("order_id"),
+        F.col("first.ts").alias("order_timestamp"),
+        F.col("first.pid").alias("product_id"),
+        F.col("first.qty").alias("quantity"),
+        F.lit("COMPLETE").alias("status"),
+    )
+
+
 def first_order_per_user(orders: DataFrame) -> DataFrame:
     """Each user's earliest completed order over all history, one full row per user.
 
@@ -103,26 +133,7 @@ def first_order_per_user(orders: DataFrame) -> DataFrame:
     Spark runs it as a sort aggregate: each task sorts its own rows by user,
     but none holds a whole user's history.
     """
-    kept = completed_orders(orders).where(F.col("order_timestamp").isNotNull() & F.col("user_id").isNotNull())
-    best = F.min(
-        F.struct(
-            F.col("order_timestamp").alias("ts"),
-            F.col("order_id").isNull().alias("oid_null"),
-            F.col("order_id").alias("oid"),
-            F.col("product_id").isNull().alias("pid_null"),
-            F.col("product_id").alias("pid"),
-            F.col("quantity").isNull().alias("qty_null"),
-            F.col("quantity").alias("qty"),
-        )
-    ).alias("first")
-    return kept.groupBy("user_id").agg(best).select(
-        "user_id",
-        F.col("first.oid").alias("order_id"),
-        F.col("first.ts").alias("order_timestamp"),
-        F.col("first.pid").alias("product_id"),
-        F.col("first.qty").alias("quantity"),
-        F.lit("COMPLETE").alias("status"),
-    )
+    return first_order_rows(purchases(orders).groupBy("user_id").agg(F.min(purchase_key()).alias("first")))
 
 
 def first_orders_in_days(orders: DataFrame, start=None, end=None) -> DataFrame:
@@ -134,7 +145,7 @@ def first_orders_in_days(orders: DataFrame, start=None, end=None) -> DataFrame:
     one row per user before they are joined, so a shared account with very many
     orders is never gathered in one task.
     """
-    kept = completed_orders(orders).where(F.col("order_timestamp").isNotNull() & F.col("user_id").isNotNull())
+    kept = purchases(orders)
     if start is None:
         return orders_in_days(first_order_per_user(kept), None, end)
     in_range = orders_in_days(kept, start, end)
@@ -142,14 +153,20 @@ def first_orders_in_days(orders: DataFrame, start=None, end=None) -> DataFrame:
     return first_order_per_user(in_range).join(earlier.select("user_id").distinct(), "user_id", "left_anti")
 
 
-def daily_new_customers(orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> DataFrame:
+def daily_new_customers(
+    orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None, first_orders: DataFrame | None = None
+) -> DataFrame:
     """Users whose first completed order fell on each date, and that order's revenue.
 
+    With ``first_orders``, a kept table of every user's first order, the order
+    history is not read.
+
     The first order is chosen over all history before the range is applied,
     and the product join comes after the choice: a user whose first order
     names an unknown product is never counted.
     """
-    return new_customers_from_first_orders(first_orders_in_days(orders, start, end), products, created_at)
+    firsts = first_orders_in_days(orders, start, end) if first_orders is None else orders_in_days(first_orders, start, end)
+    return new_customers_from_first_orders(firsts, products, created_at)
 
 
 def new_customers_from_first_orders(first_orders: DataFrame, products: DataFrame, created_at=None) -> DataFrame:

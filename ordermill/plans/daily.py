@@ -34,7 +34,7 @@ class RunResult:
     rows_written: dict[str, dict[dt.date, int]] = field(default_factory=dict)
 
 
-def mart_rows(orders: DataFrame, products: DataFrame, start, end, created_at=None) -> dict[str, DataFrame]:
+def mart_rows(orders: DataFrame, products: DataFrame, start, end, created_at=None, first_orders: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three marts' rows for an inclusive range; revenue is zero-filled over it.
 
     The range's orders are read and priced once: revenue is summed from the
@@ -45,7 +45,7 @@ def mart_rows(orders: DataFrame, products: DataFrame, start, end, created_at=Non
     return {
         "daily_revenue": marts.zero_fill_revenue(marts.revenue_from_categories(totals), days, created_at),
         "daily_category_orders": marts.category_rows(totals, created_at),
-        "daily_new_customers": marts.daily_new_customers(orders, products, start, end, created_at),
+        "daily_new_customers": marts.daily_new_customers(orders, products, start, end, created_at, first_orders),
     }
 
 
@@ -62,9 +62,15 @@ def summary_for(warehouse: Warehouse, start, end) -> DataFrame:
     )
 
 
-def daily_run(warehouse: Warehouse, orders: DataFrame, products: DataFrame, day, created_at=None) -> RunResult:
+def daily_run(
+    warehouse: Warehouse, orders: DataFrame, products: DataFrame, day, created_at=None, first_orders: DataFrame | None = None
+) -> RunResult:
     """Rebuild one date in the three marts, gate on the revenue mart, and summarise the day.
 
+    Given ``first_orders``, as :class:`~ordermill.plans.first_orders.FirstOrders`
+    keeps them, only the day's orders are read; without, new customers are told
+    by the whole order history.
+
     Each mart's partition for the date is replaced by a static overwrite, so
     a re-run never duplicates a day and a day that became empty is cleared.
     Raises :class:`~ordermill.operators.quality.QualityGateFailed` when the
@@ -73,7 +79,7 @@ def daily_run(warehouse: Warehouse, orders: DataFrame, products: DataFrame, day,
     day = as_date(day)
     warehouse.ensure_marts()
     written: dict[str, dict[dt.date, int]] = {}
-    for name, rows in mart_rows(orders, products, day, day, created_at).items():
+    for name, rows in mart_rows(orders, products, day, day, created_at, first_orders).items():
         # The row count comes with the write itself (no second job).
         seen = Observation(f"{name}_rows_{uuid.uuid4().hex[:8]}")
         warehouse.overwrite_date(name, rows.observe(seen, F.count(F.lit(1)).alias("n")), day)
@@ -90,7 +96,9 @@ def order_span(orders: DataFrame) -> tuple[dt.date, dt.date] | None:
     return row["start"], row["end"]
 
 
-def backfill(warehouse: Warehouse, orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None) -> RunResult:
+def backfill(
+    warehouse: Warehouse, orders: DataFrame, products: DataFrame, start=None, end=None, created_at=None, first_orders: DataFrame | None = None
+) -> RunResult:
     """Recompute the three marts for an inclusive date range, replacing the range's contents.
 
     The default range is the span of order dates. Dates outside the range
@@ -105,7 +113,7 @@ def backfill(warehouse: Warehouse, orders: DataFrame, products: DataFrame, start
     start, end = as_date(start), as_date(end)
     warehouse.ensure_marts()
     written: dict[str, dict[dt.date, int]] = {}
-    for name, rows in mart_rows(orders, products, start, end, created_at).items():
+    for name, rows in mart_rows(orders, products, start, end, created_at, first_orders).items():
         written[name] = warehouse.overwrite_dates(name, rows, start, end)
     return RunResult(summary_for(warehouse, start, end), written)
 
