@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ordermill.functions.timeparse import format_event_time, parse_event_time
 from ordermill.schemas import ORDER_EVENT
 
 # Strict JSON: no single quotes, no bare NaN or Infinity.
 _JSON_READ = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "_end_of_payload"
 
 
 def payload_text(value: Column) -> Column:
@@ -26,25 +27,27 @@ def payload_text(value: Column) -> Column:
 
 
 def typed_payload(text: Column, schema: StructType = ORDER_EVENT) -> Column:
-    """One typed parse of the payload, as the only element of a list that more JSON follows.
+    """One typed parse of the payload, as the first element of a list that ends with a mark of the text.
 
     The parser stops after the first complete value and would not see what
-    comes behind it. Inside the list anything else breaks the document or adds
-    an element, so one parse tells whether the text is one object and no more,
-    even when a field has the wrong type.
+    comes behind it. In the list, anything else breaks the document or adds an
+    element, even when a field has the wrong type. A payload that closes the list
+    itself cuts the mark off, and can't bring it along, as the mark is a hash of
+    the payload.
     """
-    wrapped = F.concat(F.lit('{"payload": ['), text, F.lit('], "end": 1}'))
-    return F.from_json(wrapped, StructType([StructField("payload", ArrayType(schema)), StructField("end", IntegerType())]), _JSON_READ)
+    wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_MARK}": '), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(wrapped, ArrayType(StructType([*schema.fields, StructField(_MARK, LongType())])), _JSON_READ)
 
 
 def payload_object(typed: Column) -> Column:
     """The parsed object of :func:`typed_payload`; null if there is none."""
-    return F.get(typed["payload"], F.lit(0))
+    return F.get(typed, F.lit(0))
 
 
-def complete_object(typed: Column) -> Column:
-    """Whether the payload is one complete JSON object, from its typed parse."""
-    return F.coalesce((typed["end"] == 1) & (F.size(typed["payload"]) == 1) & payload_object(typed).isNotNull(), F.lit(False))
+def complete_object(typed: Column, text: Column) -> Column:
+    """Whether the payload ``text`` is one complete JSON object, from its typed parse."""
+    marked = F.get(typed, F.lit(1))[_MARK] == F.xxhash64(text)
+    return F.coalesce((F.size(typed) == 2) & marked & payload_object(typed).isNotNull(), F.lit(False))
 
 
 def decoded_columns(text: Column, schema: StructType = ORDER_EVENT) -> dict[str, Column]:
@@ -56,7 +59,7 @@ def decoded_columns(text: Column, schema: StructType = ORDER_EVENT) -> dict[str,
     parsing every payload twice.
     """
     typed = typed_payload(text, schema)
-    ok, parsed = complete_object(typed), payload_object(typed)
+    ok, parsed = complete_object(typed, text), payload_object(typed)
     return {f.name: F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields}
 
 

@@ -49,6 +49,8 @@ def test_replace_leaves_no_old_rows_in_dynamic_mode(spark, workdir):
 # Made-up payloads; each spoils a valid order in its own way.
 GOOD = '{"order_id": "ORD-1", "order_timestamp": "1970-01-01 00:00:10", "product_id": "PROD-1", "quantity": 1}'
 BAD = [GOOD + " junk", GOOD + GOOD, GOOD + "}", GOOD + ', "x": 2', GOOD.replace('"', "'"), GOOD[:-2] + "NaN}", "[" + GOOD + "]", "null", ""]
+# These close what a parser may have wrapped around them, and open it again.
+BAD += [GOOD + '], "end": 1, "x": [', GOOD + "]", GOOD + ', {"_end_of_payload": 1}]', GOOD + ', {"_end_of_payload": 1}], [', GOOD + "}, {"]
 
 
 def messages(spark, payloads):

@@ -6,7 +6,9 @@ import datetime as dt
 import os
 
 from helpers import canonical
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ordermill.operators.loading import LOADED, order_line_outcomes
 from ordermill.operators.windows import windowed_order_counts
@@ -45,3 +47,24 @@ def test_csv_replay_equals_batch_count(spark, small_dir, workdir):
     records = topics.as_topic_records(topics.order_messages(loaded.select("order_id", "order_timestamp", "user_id", "product_id", "quantity", "status")), "orders")
     expected = windowed_order_counts(decode_order_events(records))
     assert canonical(got.collect()) == canonical(expected.collect())
+
+
+def test_kafka_reader_gets_its_options(spark, monkeypatch):
+    """Without a broker: what the reader is told, the last word on an option being the caller's."""
+    told = {}
+    monkeypatch.setattr(DataStreamReader, "format", lambda self, source: told.update(format=source) or self)
+    monkeypatch.setattr(DataStreamReader, "option", lambda self, key, value: told.update({key: value}) or self)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self: dict(told))
+    basic = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "orders", "startingOffsets": "latest", "failOnDataLoss": "false"}
+    assert topics.kafka_stream(spark, "broker:9092", "orders") == basic
+    more = topics.kafka_stream(spark, "broker:9092", "orders", "earliest", fail_on_data_loss=True, options={"maxOffsetsPerTrigger": "1000"})
+    assert more == basic | {"startingOffsets": "earliest", "failOnDataLoss": "true", "maxOffsetsPerTrigger": "1000"}
+
+
+def test_kafka_writer_gets_its_options(spark, monkeypatch):
+    told = {}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, sink: told.update(format=sink) or self)
+    monkeypatch.setattr(DataFrameWriter, "option", lambda self, key, value: told.update({key: value}) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: told.update(columns=self._df.columns))
+    topics.publish_to_kafka(spark.sql("SELECT 'v' AS value, 1 AS other"), "broker:9092", "orders", {"kafka.acks": "all"})
+    assert told == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "orders", "kafka.acks": "all", "columns": ["value"]}
