@@ -3,11 +3,15 @@
 Texts are compared by the cosine of their TF-IDF weights over all terms. Telling
 terms, those much more frequent in toxic than in other examples, weigh more. A
 term is the start of a word, which holds for its inflected forms too, or the fact
-that a text has it twice or three times. Every text is compared with every
-example: common terms by a matrix product for many texts at once, rare ones by
-an inverted index.
+that a text has it twice or three times.
 
-A text without a near example gets the share of toxic labels among the examples
+The nearest examples are found exactly, in an inverted index with block maxima:
+similar examples share a block, and a block is passed over if the largest weights
+in it can't add up to one of a text's nearest.
+
+These vote by their similarity. The vote becomes a probability by a logistic
+curve, fitted to the votes on the examples themselves, each without its own. A
+text without a near example gets the share of toxic labels among the examples
 without a telling term.
 """
 
@@ -34,12 +38,18 @@ MIN_EXAMPLES = 5
 MIN_LIFT = 5.0
 TELLING_WEIGHT = 10.0
 NEIGHBOURS = 15
-#: Examples vote by this power of their similarity, so that a copy outvotes texts that share only common words.
-VOTE_POWER = 4
+#: Examples vote by this power of their similarity.
+VOTE_POWER = 2
 #: A term in more than this share of the examples is common.
 COMMON_SHARE = 0.05
 #: Texts compared at a time.
 COMPARED_AT_ONCE = 64
+#: Examples in a block, blocks computed before others are skipped, and groups by which examples are arranged.
+BLOCK = 32
+FIRST_BLOCKS = 4
+GROUPS = 16
+#: More than the rounding of a similarity can be.
+ROUNDING = 1e-9
 #: The vote of the share of toxic examples among those without a telling term.
 PRIOR_WEIGHT = 0.5
 #: Letters of a word's start, and how many repeats of it are told apart.
@@ -65,88 +75,155 @@ def held_out(doc_id: Column) -> Column:
 
 @dataclass
 class ExampleIndex:
-    """Unit vectors of examples as postings by term; those of term ``i`` lie from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Unit vectors of examples as postings by term, and by blocks of similar examples.
+
+    The postings of term ``i`` lie from ``offsets[i]`` to ``offsets[i + 1]``; common
+    terms come first. ``steepness`` and ``middle`` turn a vote into a probability.
+    """
 
-    idf: dict[str, tuple[int, float]]
+    places: dict[str, int]
+    idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
     share_without: float
+    steepness: float = 1.0
+    middle: float = 0.0
 
     @classmethod
     def build(cls, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], telling: frozenset[str] = frozenset()) -> ExampleIndex:
         """``examples``: id, label and counts of terms."""
         seen = Counter(term for e in examples for term in e[2])
-        # Common terms come first, so that they can be taken together.
-        places = {term: (i, idf[term]) for i, term in enumerate(sorted(idf, key=lambda t: (-seen[t], t)))}
+        terms = sorted(idf, key=lambda t: (-seen[t], t))
+        index = cls({t: i for i, t in enumerate(terms)}, np.array([idf[t] for t in terms]), *(np.zeros(0, np.int64),) * 5, 0.0)
         without = [e[1] for e in examples if telling.isdisjoint(e[2])]
-        vectors = [_unit(e[2], places) for e in examples]
+        index.share_without = (sum(without) + 0.5) / (len(without) + 2)
+        vectors = [index.unit(e[2]) for e in examples]
         terms = np.concatenate([np.zeros(0, np.int32), *(v[0] for v in vectors)])
-        order = np.argsort(terms, kind="stable")
-        owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(v[0]) for v in vectors])
         weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)])
-        ids, toxic = (np.array([e[k] for e in examples], np.int64) for k in (0, 1))
-        offsets = np.searchsorted(terms[order], np.arange(len(places) + 1))
-        return cls(places, ids, toxic, owners[order], weights[order], offsets, (sum(without) + 0.5) / (len(without) + 2))
+        owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(v[0]) for v in vectors])
+        place = _similar_together(len(examples), owners, terms, weights, len(idf))
+        order = np.argsort(terms, kind="stable")
+        index.examples, index.weights = np.argsort(place).astype(np.int32)[owners[order]], weights[order]
+        index.offsets = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        index.ids, index.toxic = (np.array([examples[i][k] for i in place], np.int64) for k in (0, 1))
+        return index
+
+    def unit(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places and weights of a text's terms as a unit vector; terms that no example has only add to its length."""
+        places = np.fromiter((self.places.get(t, -1) for t in counts), np.int32, len(counts))
+        values = 1 + np.log(np.fromiter(counts.values(), float, len(counts)))
+        known = places >= 0
+        unseen = values[~known] * log(len(self.ids) + 1)
+        places, values = places[known], values[known] * self.idf[places[known]]
+        return places, values / (np.sqrt(values @ values + unseen @ unseen) or 1.0)
 
     @cached_property
-    def common(self) -> np.ndarray:
-        """The weights of common terms by term and example. Made in each task, as the postings are smaller to send."""
+    def blocks(self) -> np.ndarray:
+        """The weights of common terms by block, term and example. Made in each task, as the postings are smaller to send."""
         n = int((np.diff(self.offsets) > COMMON_SHARE * len(self.ids)).sum())
-        table, end = np.zeros((n, len(self.ids))), self.offsets[n]
-        table[np.repeat(np.arange(n), np.diff(self.offsets[: n + 1])), self.examples[:end]] = self.weights[:end]
+        table, end = np.zeros((-(-len(self.ids) // BLOCK), n, BLOCK)), self.offsets[n]
+        own = self.examples[:end]
+        table[own // BLOCK, np.repeat(np.arange(n), np.diff(self.offsets[: n + 1])), own % BLOCK] = self.weights[:end]
         return table
 
-    def similarities(self, texts: list[dict[str, int]]) -> np.ndarray:
-        """The cosine of each text, given by its counts of terms, and each example."""
-        unseen = float(np.log(len(self.ids) + 1))
-        vectors = [_unit(counts, self.idf, unseen) for counts in texts]
-        queries = np.zeros((len(texts), len(self.common)))
-        for query, (places, weights) in zip(queries, vectors, strict=True):
-            often = places < len(self.common)
-            query[places[often]] = weights[often]
-        scores = queries @ self.common
-        for own, (places, weights) in zip(scores, vectors, strict=True):
-            rare = places >= len(self.common)
-            for start, end, weight in zip(self.offsets[places[rare]].tolist(), self.offsets[places[rare] + 1].tolist(), weights[rare].tolist(), strict=True):
-                own[self.examples[start:end]] += weight * self.weights[start:end]
-        return scores
-
-    def nearest(self, counts: dict[str, int]) -> list[tuple[float, int]]:
-        """Similarity and place of the nearest examples, exact; equal ones by place."""
-        return _largest(self.similarities([counts])[0])
+    @cached_property
+    def maxima(self) -> np.ndarray:
+        """The largest weight of each common term in each block."""
+        return self.blocks.max(axis=2, initial=0).T.copy()
+
+    def nearest(self, texts: list[dict[str, int]], n: int = 0) -> list[list[tuple[float, int]]]:
+        """Similarity and place of each text's ``n`` nearest examples, exact; equal ones by id.
+
+        Rare terms are counted in full. What common terms can add in a block is
+        bounded by their maxima, so after a text's most promising blocks, only
+        those are computed that can still hold one of its nearest.
+        """
+        n, size = n or NEIGHBOURS, len(self.blocks) * BLOCK
+        queries, rare = np.zeros((len(texts), self.maxima.shape[0])), np.zeros((len(texts), size))
+        for row, counts in enumerate(texts):
+            places, weights = self.unit(counts)
+            often = places < queries.shape[1]
+            queries[row, places[often]] = weights[often]
+            starts, lengths = self.offsets[places[~often]], np.diff(self.offsets)[places[~often]]
+            at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+            rare[row] = np.bincount(self.examples[at], np.repeat(weights[~often], lengths) * self.weights[at], size)
+        rare = rare.reshape(len(texts), -1, BLOCK)
+        bounds = queries @ self.maxima + rare.max(axis=2, initial=0)
+        scores = np.full(rare.shape, -np.inf)
+        first = np.zeros(bounds.shape, bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1)[:, : FIRST_BLOCKS + n // BLOCK], True, axis=1)
+        self._compute(scores, queries, rare, first)
+        if not first.all():
+            least = np.partition(scores.reshape(len(texts), -1), -n, axis=1)[:, -n]
+            self._compute(scores, queries, rare, ~first & (bounds + ROUNDING >= least[:, None]))
+        return [_largest(own[: len(self.ids)], self.ids, n) for own in scores.reshape(len(texts), -1)]
+
+    def _compute(self, scores: np.ndarray, queries: np.ndarray, rare: np.ndarray, wanted: np.ndarray) -> None:
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            rows = np.flatnonzero(wanted[:, block])
+            scores[rows, block] = rare[rows, block] + queries[rows] @ self.blocks[block]
+
+    def votes(self, texts: list[dict[str, int]], own_ids: list[int] | None = None) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+        """For each text the share of toxic votes, and the examples that voted; an example with the text's own id doesn't."""
+        for row, near in enumerate(self.nearest(texts, NEIGHBOURS + (own_ids is not None))):
+            if own_ids is not None:
+                near = [(s, i) for s, i in near if self.ids[i] != own_ids[row]][:NEIGHBOURS]
+            weights = [s**VOTE_POWER for s, _ in near]
+            toxic = sum(w for w, (_, i) in zip(weights, near, strict=True) if self.toxic[i])
+            yield (toxic + PRIOR_WEIGHT * self.share_without) / (sum(weights) + PRIOR_WEIGHT), near
 
     def score(self, texts: list[dict[str, int]]) -> Iterator[tuple[float, list[dict]]]:
-        """For each text the share of toxic votes, and the examples that voted."""
-        for own in self.similarities(texts):
-            near = _largest(own)
-            votes = sum(s**VOTE_POWER * self.toxic[i] for s, i in near) + PRIOR_WEIGHT * self.share_without
+        """For each text the calibrated probability of the toxic label, and the examples that voted."""
+        for vote, near in self.votes(texts):
             evidence = [{"doc_id": int(self.ids[i]), "similarity": s, "toxic": int(self.toxic[i])} for s, i in near]
-            yield float(votes / (sum(s**VOTE_POWER for s, _ in near) + PRIOR_WEIGHT)), evidence
+            yield float(1 / (1 + np.exp(-self.steepness * (_log_odds(vote) - self.middle)))), evidence
+
+
+def _log_odds(share: float | np.ndarray) -> float | np.ndarray:
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    return np.log(share / (1 - share))
+
 
+def fit_probability(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Steepness and middle of the logistic curve from the log odds of votes to the toxic label.
 
-def _largest(scores: np.ndarray) -> list[tuple[float, int]]:
-    least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0.0
+    Weighted logistic regression, held near the vote itself where there is little to learn from.
+    """
+    x = np.stack([_log_odds(votes), np.ones(len(votes))], axis=1)
+    plain = np.array([1.0, 0.0])
+    line = plain.copy()
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+        slope = x.T @ (weights * (p - toxic)) + line - plain
+        line -= np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+    steepness = max(float(line[0]), 0.1)
+    return steepness, -float(line[1]) / steepness
+
+
+def _largest(scores: np.ndarray, ids: np.ndarray, n: int) -> list[tuple[float, int]]:
+    least = np.partition(scores, -n)[-n] if len(scores) > n else 0.0
     near = np.flatnonzero((scores >= least) & (scores > 0))
-    near = near[np.argsort(-scores[near], kind="stable")][:NEIGHBOURS]
+    near = near[np.lexsort((ids[near], -scores[near]))][:n]
     return list(zip(scores[near].tolist(), near.tolist(), strict=True))
 
 
-def _unit(counts: dict[str, int], idf: dict[str, tuple[int, float]], unseen: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """Places and weights of a text's terms as a unit vector; terms that no example has only add to its length."""
-    known = [(*idf[term], n) for term, n in counts.items() if term in idf]
-    places, values, numbers = (np.array([k[i] for k in known], kind) for i, kind in enumerate((np.int32, float, float)))
-    weights = (1 + np.log(numbers)) * values
-    other = sum((1 + log(n)) ** 2 for term, n in counts.items() if term not in idf) * unseen**2 if len(known) < len(counts) else 0.0
-    return places, weights / (np.sqrt(weights @ weights + other) or 1.0)
+def _similar_together(n: int, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> np.ndarray:
+    """An order of ``n`` examples in which similar ones are near each other, which keeps block maxima low."""
+    group = np.arange(n) * GROUPS // max(n, 1)
+    for _ in range(2):
+        sums = [np.bincount(terms[own], weights[own], n_terms) for own in (group[owners] == g for g in range(GROUPS))]
+        near = [np.bincount(owners, weights * s[terms] / (np.sqrt(s @ s) or 1.0), n) for s in sums]
+        group = np.argmax(near, axis=0)
+    return np.lexsort((np.max(near, axis=0), group))
 
 
 def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     """An index of at most ``examples`` toxic and as many other documents from ``labels`` (``doc_id``, ``toxic``)."""
-    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    pick = lambda label: known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    known_labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    pick = lambda label: known_labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     picked = checkpointed(pick(0).unionByName(pick(1)))
 
     @F.pandas_udf("array<struct<term: string, n: int>>")
@@ -167,7 +244,25 @@ def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> E
     same = {term: term for term in idf}
     found = texts.select("doc_id", "toxic", F.col("terms.term").alias("terms"), F.col("terms.n").alias("counts")).orderBy("doc_id").collect()
     counted = [(r.doc_id, r.toxic, {same[t]: n for t, n in zip(r.terms or (), r.counts or (), strict=True)}) for r in found]
-    return ExampleIndex.build(counted, idf, telling)
+    index = ExampleIndex.build(counted, idf, telling)
+    if sizes.get(0):
+        index.steepness, index.middle = _calibrated(index, texts, {r.toxic: r["count"] / sizes[r.toxic] for r in known_labels.groupBy("toxic").count().collect() if r.toxic in sizes})
+    return index
+
+
+def _calibrated(index: ExampleIndex, texts: DataFrame, weights: dict[int, float]) -> tuple[float, float]:
+    """The probability curve from the votes on the examples; ``weights`` bring the classes to their shares among all labels."""
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), COMPARED_AT_ONCE):
+                part = batch.iloc[at : at + COMPARED_AT_ONCE]
+                counts = [{t["term"]: t["n"] for t in terms} for terms in part.terms]
+                yield pd.DataFrame({"toxic": part.toxic.to_numpy(), "vote": [v for v, _ in index.votes(counts, part.doc_id.tolist())]})
+
+    votes = texts.select("doc_id", "toxic", "terms").mapInPandas(vote, "toxic int, vote double").toPandas().sort_values(["toxic", "vote"])
+    toxic = votes.toxic.to_numpy()
+    return fit_probability(votes.vote.to_numpy(), toxic, np.where(toxic == 1, weights[1], weights[0]))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
