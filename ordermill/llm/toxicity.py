@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from math import log
@@ -93,22 +93,29 @@ class ExampleIndex:
     middle: float = 0.0
 
     @classmethod
-    def build(cls, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], telling: frozenset[str] = frozenset()) -> ExampleIndex:
-        """``examples``: id, label and counts of terms."""
-        seen = Counter(term for e in examples for term in e[2])
-        terms = sorted(idf, key=lambda t: (-seen[t], t))
-        index = cls({t: i for i, t in enumerate(terms)}, np.array([idf[t] for t in terms]), *(np.zeros(0, np.int64),) * 5, 0.0)
-        without = [e[1] for e in examples if telling.isdisjoint(e[2])]
+    def build(cls, examples: Iterable[tuple[int, int, dict[str, int]]], idf: dict[str, float], telling: frozenset[str] = frozenset()) -> ExampleIndex:
+        """``examples``: id, label and counts of terms, taken one at a time."""
+        names = sorted(idf)
+        index = cls({t: i for i, t in enumerate(names)}, np.array([idf[t] for t in names]), *(np.zeros(0, np.int64),) * 5, 0.0)
+        ids, toxic, without = [], [], []
+        vectors = [(np.zeros(0, np.int32), np.zeros(0))]
+        for doc_id, label, counts in examples:
+            ids.append(doc_id)
+            toxic.append(label)
+            vectors.append(index.unit(counts))
+            if telling.isdisjoint(counts):
+                without.append(label)
         index.share_without = (sum(without) + 0.5) / (len(without) + 2)
-        vectors = [index.unit(e[2]) for e in examples]
-        terms = np.concatenate([np.zeros(0, np.int32), *(v[0] for v in vectors)])
-        weights = np.concatenate([np.zeros(0), *(v[1] for v in vectors)])
-        owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(v[0]) for v in vectors])
-        place = _similar_together(len(examples), owners, terms, weights, len(idf))
+        terms, weights = (np.concatenate([v[k] for v in vectors]) for k in (0, 1))
+        owners = np.repeat(np.arange(len(ids), dtype=np.int32), [len(v[0]) for v in vectors[1:]])
+        common_first = np.argsort(-np.bincount(terms, minlength=len(names)), kind="stable")
+        index.places, index.idf = {names[i]: place for place, i in enumerate(common_first.tolist())}, index.idf[common_first]
+        terms = np.argsort(common_first)[terms]
+        arranged = _similar_together(len(ids), owners, terms, weights, len(names))
         order = np.argsort(terms, kind="stable")
-        index.examples, index.weights = np.argsort(place).astype(np.int32)[owners[order]], weights[order]
-        index.offsets = np.searchsorted(terms[order], np.arange(len(idf) + 1))
-        index.ids, index.toxic = (np.array([examples[i][k] for i in place], np.int64) for k in (0, 1))
+        index.examples, index.weights = np.argsort(arranged).astype(np.int32)[owners[order]], weights[order]
+        index.offsets = np.searchsorted(terms[order], np.arange(len(names) + 1))
+        index.ids, index.toxic = np.array(ids, np.int64)[arranged], np.array(toxic, np.int64)[arranged]
         return index
 
     def unit(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -241,9 +248,8 @@ def fit_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> E
     known = seen.select("term", (F.col("bad") + F.col("good")).alias("n"), ((F.col("bad") >= MIN_EXAMPLES) & (lift >= MIN_LIFT)).alias("telling")).collect()
     telling = frozenset(r.term for r in known if r.telling)
     idf = {r.term: log((sum(sizes.values()) + 1) / r.n) * (TELLING_WEIGHT if r.telling else 1) for r in known}
-    same = {term: term for term in idf}
-    found = texts.select("doc_id", "toxic", F.col("terms.term").alias("terms"), F.col("terms.n").alias("counts")).orderBy("doc_id").collect()
-    counted = [(r.doc_id, r.toxic, {same[t]: n for t, n in zip(r.terms or (), r.counts or (), strict=True)}) for r in found]
+    found = texts.select("doc_id", "toxic", F.col("terms.term").alias("terms"), F.col("terms.n").alias("counts")).orderBy("doc_id")
+    counted = ((r.doc_id, r.toxic, dict(zip(r.terms or (), r.counts or (), strict=True))) for r in found.toLocalIterator())
     index = ExampleIndex.build(counted, idf, telling)
     if sizes.get(0):
         index.steepness, index.middle = _calibrated(index, texts, {r.toxic: r["count"] / sizes[r.toxic] for r in known_labels.groupBy("toxic").count().collect() if r.toxic in sizes})
