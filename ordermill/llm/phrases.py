@@ -41,7 +41,7 @@ TOP = 2000
 #: Bits of the map of frequent groups: 8 MB, a power of two.
 FILTER_BITS = 1 << 26
 #: Places joined at a time, which bounds a task's memory.
-PLACES = 1 << 22
+PLACES = 1 << 20
 #: Places in a stored array, unless no gap comes for longer. Readers hold thousands of arrays at once.
 STORED_PLACES = 256
 #: Ranks are first taken in this many parts of a language, so that no task sorts all phrases of a large one.
