@@ -131,3 +131,27 @@ def revenue_at_sale_price(orders: DataFrame, products: DataFrame, history: DataF
         F.sum(revenue()).cast(schemas.MONEY).alias("current_revenue"),
         F.count_if(F.col("sale_price").isNull()).cast("int").alias("unpriced_orders"),
     )
+
+
+def sales_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, customers, units and value by month, category and status, with all subtotals.
+
+    ``by_month``, ``by_category`` and ``by_status`` tell which columns a row is
+    split by; the others are null. In a column that it is split by, null stands
+    for orders without that value. Orders are first reduced to one row per
+    customer and finest group, since each of them takes part in eight rows.
+    """
+    groups = [F.trunc(order_date(), "month").alias("month"), F.col("category"), F.col("status")]
+    value = (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
+    finest = join_products(orders, products).groupBy(*groups, "user_id").agg(
+        F.count("*").alias("order_count"), F.sum("quantity").alias("quantity"), F.sum(value).alias("value")
+    )
+    split = [(F.grouping(c) == 0).alias(f"by_{c}") for c in ("month", "category", "status")]
+    cube = finest.cube("month", "category", "status").agg(
+        *split,
+        F.sum("order_count").alias("order_count"),
+        F.count_distinct("user_id").alias("customers"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("value").cast("decimal(31,2)").alias("total_value"),
+    )
+    return cube.select("by_month", "by_category", "by_status", "month", "category", "status", "order_count", "customers", "total_quantity", "total_value")

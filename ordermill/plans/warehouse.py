@@ -33,6 +33,7 @@ from ordermill.functions.timeparse import as_date
 
 ORDER_TABLE = "orders"
 PRODUCT_TABLE = "products"
+CUSTOMER_SKETCHES = "daily_customer_sketches"
 ORDER_TABLE_SCHEMA = StructType(list(schemas.ORDERS.fields) + [StructField("order_date", schemas.DateType())])
 
 _PARTITION_COLUMN = {
@@ -40,11 +41,13 @@ _PARTITION_COLUMN = {
     "daily_category_orders": "date",
     "daily_new_customers": "date",
     ORDER_TABLE: "order_date",
+    CUSTOMER_SKETCHES: "date",
 }
 _SCHEMAS = {
     **schemas.MARTS,
     ORDER_TABLE: ORDER_TABLE_SCHEMA,
     PRODUCT_TABLE: schemas.PRODUCTS,
+    CUSTOMER_SKETCHES: schemas.CUSTOMER_SKETCHES,
 }
 
 

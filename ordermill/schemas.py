@@ -121,6 +121,9 @@ DAILY_NEW_CUSTOMERS = StructType(
     ]
 )
 
+# A mergeable sketch of each date's customers.
+CUSTOMER_SKETCHES = StructType([StructField("date", DateType()), StructField("customers", BinaryType())])
+
 MARTS = {
     "daily_revenue": DAILY_REVENUE,
     "daily_category_orders": DAILY_CATEGORY_ORDERS,

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from helpers import canonical, duck, sql_rows
 
-from ordermill.plans import analysis_reports, late_loads, reports, topic_reports
+from ordermill.plans import analysis_reports, customer_reports, late_loads, reports, topic_reports
 
 CASES = [
     (reports, "completed_orders"),
@@ -45,6 +45,8 @@ CASES = [
     (analysis_reports, "customer_cohort_retention"),
     (analysis_reports, "products_bought_together"),
     (analysis_reports, "revenue_at_sale_price"),
+    (customer_reports, "trailing_active_customers"),
+    (customer_reports, "sales_cube"),
     (late_loads, "late_load_backfill"),
     (topic_reports, "order_event_decode"),
     (topic_reports, "event_time_parse"),
