@@ -1,4 +1,4 @@
-"""Reports on how many customers are active, and on sales by every grouping."""
+"""Reports on how many customers are active, on sales by every grouping, and on the demand to expect."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import analyses, customers
+from ordermill.operators import analyses, customers, forecast
 from ordermill.operators.filters import orders_in_days
 from ordermill.plans.mart_jobs import open_warehouse
 from ordermill.plans.warehouse import CUSTOMER_SKETCHES, Warehouse
@@ -39,6 +39,10 @@ GROUP BY CUBE (month, category, status)
 """
 
 
+def run_product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.product_demand_forecast(read_orders(spark, data_dir), read_products(spark, data_dir))
+
+
 def store_customer_sketches(warehouse: Warehouse, orders: DataFrame, start, end) -> None:
     """Store the customers of each date of an inclusive range as a sketch, replacing those stored before."""
     warehouse.ensure((CUSTOMER_SKETCHES,))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.jsoncodec import decode_order_events
 from ordermill.operators.windows import event_time_text, undecodable_messages, windowed_order_counts
 from ordermill.sources.tables import read_topic_records
+from ordermill.streaming.sessions import GAP_SECONDS, shopping_sessions
 
 
 def run_order_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,18 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+def run_shopping_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    return shopping_sessions(read_topic_records(spark, data_dir), gap_seconds)
+
+
+SHOPPING_SESSIONS_SQL = f"""
+WITH e AS (SELECT user_id, order_timestamp AS t, order_id FROM ({ORDER_EVENT_DECODE_SQL}) WHERE user_id IS NOT NULL AND order_timestamp IS NOT NULL),
+g AS (SELECT *, t - LAG(t) OVER (PARTITION BY user_id ORDER BY t) <= INTERVAL 30 MINUTE AS near FROM e),
+s AS (SELECT *, COUNT(*) FILTER (near IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY t, near NULLS FIRST ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(DISTINCT order_id) AS order_count FROM s GROUP BY user_id, session
+"""
+
+
 def run_event_time_lag(spark: SparkSession, data_dir: str, watermark_seconds: int = 120) -> DataFrame:
     """How late order events reach the topic, per day of event time.
 

@@ -53,6 +53,7 @@ CASES = [
     (topic_reports, "windowed_order_counts"),
     (topic_reports, "daily_window_counts"),
     (topic_reports, "undecodable_order_messages"),
+    (topic_reports, "shopping_sessions"),
 ]
 
 
