@@ -17,6 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ LANGUAGE_TARGETS = {"en": 0.4, "fr": 0.2, "de": 0.2, "es": 0.2}
 #: However long a text is, its letter groups count as evidence from this many characters.
 EVIDENCE_CHARS = 100
 MAX_STEPS = 40
+#: How far a share may be from its target after the last step.
+ALLOWED_GAP = 0.01
 #: Gradient steps end when every domain is this close to its target, relative to it.
 TOLERANCE = 0.002
 
@@ -58,13 +61,13 @@ def group_frequencies(text: Column, groups: Sequence[str]) -> Column:
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, groups: Sequence[str] = LETTER_GROUPS) -> Domains:
-    """Fit the classifier to ``labelled`` documents (``doc_id``, ``domain``); null domains are left out."""
+    """Fit the classifier to ``labelled`` documents (``doc_id``, ``domain``); null domains are left out. There may be none."""
     known = docs.join(labelled.where(F.col("domain").isNotNull()).select("doc_id", "domain"), "doc_id")
     each = known.select("domain", group_frequencies(F.col("text"), groups).alias("f"))
     means = each.groupBy("domain").agg(F.count("*").alias("n"), *(F.avg(F.col("f")[i]).alias(f"f{i}") for i in range(len(groups) + 1)))
     rows = sorted(means.collect(), key=lambda r: r.domain)
     if not rows:
-        raise ValueError("no labelled document has a domain")
+        return Domains([], [], [], groups)
     total = sum(r.n for r in rows)
     frequencies = [[math.log(max(r[f"f{i}"], 1e-5)) for i in range(len(groups) + 1)] for r in rows]
     return Domains([r.domain for r in rows], [math.log(r.n / total) for r in rows], frequencies, groups)
@@ -99,25 +102,40 @@ def fit_rates(weighted: DataFrame, domains: Domains, targets: Mapping[str, float
     """The start rate and gradient steps for documents with ``words`` and ``member``.
 
     Targets are shares among the domains that have words. The total is as small
-    as it can be without using any domain's text less than once.
+    as it can be without using any domain's text less than once. A step is the
+    gradient scaled by the inverse curvature of the documents in use, so it would
+    end at the targets if no rate were brought back to zero.
+
+    Raises ``RuntimeError`` with the shares reached if no rates give the targets,
+    as when documents of a wanted domain always hold as much of another one.
     """
     n = len(domains.names)
-    parts = lambda by: [F.sum(F.col("words") * by * F.col("member")[k]) for k in range(n)]
-    have = [x or 0.0 for x in weighted.agg(*parts(F.lit(1.0))).first()]
+    words, member = F.col("words").cast("double"), F.col("member")
+    have = [x or 0.0 for x in weighted.agg(*(F.sum(words * member[k]) for k in range(n))).first()]
     wanted = [float(targets.get(d, 0)) if h > 0 else 0.0 for d, h in zip(domains.names, have, strict=True)]
     if not sum(wanted):
         return 1.0, []
     total = max(h / w for h, w in zip(have, wanted, strict=True) if w)
-    goals = [w * total for w in wanted]
+    goals = np.array([w * total for w in wanted])
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
     steps: list[list[float]] = []
-    for _ in range(MAX_STEPS):
-        got = [x or 0.0 for x in weighted.agg(*parts(rate(F.col("member"), 1.0, steps))).first()]
-        # Errors weigh by the domain's size, which makes a step of one safe: the memberships of a document add up to one.
-        error = [(g - w) / h if h > 0 else 0.0 for g, w, h in zip(got, goals, have, strict=True)]
-        if all(abs(g - w) <= TOLERANCE * max(w, 1.0) for g, w in zip(got, goals, strict=True)):
-            break
-        steps.append(error)
-    return 1.0, steps
+    while True:
+        now = weighted.select(words.alias("words"), "member", rate(member, 1.0, steps).alias("rate"))
+        used = F.when(F.col("rate") > 0, F.col("words")).otherwise(0.0)
+        sums = [F.sum(F.col("words") * F.col("rate") * member[k]) for k in range(n)] + [F.sum(used * member[i] * member[j]) for i, j in pairs]
+        row = [x or 0.0 for x in now.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()]
+        got = np.array(row[:n])
+        if (np.abs(got - goals) <= TOLERANCE * np.maximum(goals, TOLERANCE * total)).all():
+            return 1.0, steps
+        if len(steps) == MAX_STEPS:
+            reached = {d: round(float(g / (got.sum() or 1.0)), 4) for d, g in zip(domains.names, got, strict=True)}
+            if np.abs(got / (got.sum() or 1.0) - goals / goals.sum()).max() <= ALLOWED_GAP:
+                return 1.0, steps
+            raise RuntimeError(f"the targets can't be reached; the nearest shares found are {reached}")
+        curvature = np.zeros((n, n))
+        for (i, j), value in zip(pairs, row[n:], strict=True):
+            curvature[i, j] = curvature[j, i] = value
+        steps.append((np.linalg.pinv(curvature, rcond=1e-9, hermitian=True) @ (got - goals)).tolist())
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = LANGUAGE_TARGETS) -> DataFrame:
@@ -126,11 +144,14 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     ``copies`` rounds the rate up or down by a hash of the document, so that it
     is right on average and the same in every run. A null or empty text has no
     words and moves no total. Columns of these names are replaced. No row is
-    dropped: readers repeat a document ``copies`` times.
+    dropped: readers repeat a document ``copies`` times. Without any labelled
+    document there are no domains: ``membership`` is null, and every document is
+    taken once.
     """
-    if docs.isEmpty():
-        return docs.select("*", *(F.lit(None).cast(t).alias(c) for c, t in (("membership", "map<string,double>"), ("mix_words", "int"), ("rate", "double"), ("copies", "int"))))
     domains = fit_domains(docs, labelled)
+    if not domains.names:
+        plain = {"membership": F.lit(None).cast("map<string,double>"), "mix_words": n_words(F.col("text")), "rate": F.lit(1.0), "copies": F.lit(1)}
+        return docs.withColumns(plain)
     member = memberships(F.col("text"), domains)
     weighted = checkpointed(docs.select(n_words(F.col("text")).alias("words"), member.alias("member")))
     start, steps = fit_rates(weighted, domains, targets)
