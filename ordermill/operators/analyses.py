@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.money import revenue
 from ordermill.functions.timeparse import order_date
+from ordermill.operators.asof import with_price_at
 from ordermill.operators.enrich import join_products
 from ordermill.operators.filters import completed_orders, orders_in_days
 from ordermill.session import checkpointed
@@ -98,17 +99,6 @@ def products_bought_together(orders: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "baskets_together", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
-def price_periods(history: DataFrame) -> DataFrame:
-    """Each price with the time until which it holds; null for the latest one."""
-    by_time = Window.partitionBy("product_id").orderBy("valid_from")
-    return history.select(
-        F.col("product_id").alias("priced_product"),
-        "valid_from",
-        F.lead("valid_from").over(by_time).alias("valid_until"),
-        F.col("price").alias("sale_price"),
-    )
-
-
 def revenue_at_sale_price(orders: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
     """Revenue per day at the prices that held when the orders were placed, beside that at current prices.
 
@@ -116,15 +106,8 @@ def revenue_at_sale_price(orders: DataFrame, products: DataFrame, history: DataF
     ``unpriced_orders``; no other price stands in.
     """
     kept = orders_in_days(completed_orders(orders)).select("order_timestamp", "product_id", "quantity")
-    # A checkpoint, so that the join can be split where one product has very many orders.
-    periods = checkpointed(price_periods(history))
-    at = F.col("order_timestamp")
-    holds = (
-        (F.col("product_id") == F.col("priced_product"))
-        & (at >= F.col("valid_from"))
-        & (F.col("valid_until").isNull() | (at < F.col("valid_until")))
-    )
-    priced = join_products(kept, products, ("price",)).join(periods, holds, "left")
+    priced = with_price_at(join_products(kept, products, ("price",)), "order_timestamp", history.select("product_id", "valid_from", "price"))
+    priced = priced.withColumn("sale_price", F.col("held.price"))
     return priced.groupBy(order_date().alias("date")).agg(
         F.count("*").cast("int").alias("total_orders"),
         F.sum(F.col("quantity") * F.col("sale_price")).cast(schemas.MONEY).alias("sale_revenue"),
