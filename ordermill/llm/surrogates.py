@@ -1,18 +1,18 @@
 """Personal data replaced by surrogates that keep its type and format.
 
-Mail addresses, phone numbers, IP addresses, card numbers and titled names are
-found by pattern. Each distinct entity of the corpus gets one surrogate, drawn
+Mail addresses, phone numbers, IP addresses and card numbers are found by pattern,
+names by a title or a common given name before them. Each distinct entity of the corpus gets one surrogate, drawn
 with a secret key: the same person or number reads the same everywhere, and two
 different ones never fall together. A surrogate that another entity has, or that
 occurs as a real entity, is drawn again.
 
 Names are drawn part by part, so that a full name and its short forms agree. A
-name found after a title is replaced in the whole text, also where it stands
-without the title or in part. An initial follows the given name that it stands
+name found once is replaced in the whole text, also where it stands without its
+title or in part. An initial follows the given name that it stands
 for, if the text has just one that fits.
 
 A name keeps its title, script, length class of parts and, where the given name
-is known, its gender; numbers keep their layout, country code and checksum.
+or the title tells it, its gender; numbers keep their layout, country code and checksum.
 """
 
 from __future__ import annotations
@@ -31,9 +31,15 @@ from ordermill.llm.corpus import checkpointed, read_corpus
 DEFAULT_KEY = "surrogates"
 
 _MAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
-TITLES = ("Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Herr ", "Frau ", "Señor ", "Señora ", "Madame ", "Monsieur ")
+#: Titles before names, by the gender that they tell.
+TITLES = {
+    "female": ["Mrs.", "Ms.", "Miss", "Frau", "Señora", "Señorita", "Sra.", "Srta.", "Doña", "Madame", "Mme.", "Mme", "Mademoiselle", "Mlle"],
+    "male": ["Mr.", "Herr", "Herrn", "Señor", "Sr.", "Monsieur"],
+    None: ["Dr.", "Dra.", "Prof.", "Professor"],
+}
+_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 #: One title or several, as in "Frau Dr. ".
-_TITLE = re.compile(rf"\b(?:{'|'.join(map(re.escape, TITLES))})+")
+_TITLE = re.compile(rf"(?<![\w.])(?:(?:{'|'.join(map(re.escape, _GENDER))}) )+")
 #: Letters with their combining accents.
 _LETTERS = re.compile(r"(?:[^\W\d_][\u0300-\u036f]*)+")
 #: Initials, or a word with its hyphens and apostrophes but without a genitive's.
@@ -46,18 +52,33 @@ _DIGITS = re.compile(r"[+(\d][\d .()+-]{5,}\d")
 _NUMBER = re.compile(
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
     r"|(?P<card>(?<!\w)\d(?:[ -]?\d){12,18}(?!\w))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w))"
+    # With a country code; in pairs, as in France and Spain; or in two or three groups.
+    r"|(?P<phone>(?<!\w)\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\w)"
+    r"|(?<![\w+])(?:0\d|[6-9]\d\d)(?:[ .-]\d\d){3,4}(?![\w]|[ .-]\d)"
+    r"|(?<![\w+])(?:\d{1,3}[ .-])?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w))"
 )
+#: Country codes of one and two digits; all others have three.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: Given names by gender, for replacing one by another of the same gender and script.
 GIVEN_NAMES = {
-    "female": ["Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucy", "Maria", "Marie", "Sophie"],
-    "male": ["Adam", "Carlos", "David", "Hans", "Jean", "John", "Lukas", "Martin", "Paul", "Peter"],
+    "female": [
+        "Alice", "Amelie", "Ana", "Anna", "Barbara", "Carmen", "Chloe", "Clara", "Elena", "Elizabeth", "Emily", "Emma", "Eva", "Hannah", "Isabel",
+        "Jennifer", "Jessica", "Julia", "Julie", "Laura", "Lena", "Linda", "Lucy", "Maria", "Marie", "Martina", "Monika", "Nathalie", "Petra", "Sarah", "Sophie", "Susan",
+    ],
+    "male": [
+        "Adam", "Andreas", "Antonio", "Carlos", "Charles", "David", "Diego", "Fernando", "François", "Hans", "Henri", "James", "Jean", "John", "Jorge",
+        "José", "Lukas", "Luis", "Martin", "Matthias", "Michael", "Miguel", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Robert", "Stefan", "Thomas", "William", "Wolfgang",
+    ],
     "female, Cyrillic": ["Анна", "Вера", "Елена", "Мария", "Ольга"],
     "male, Cyrillic": ["Борис", "Иван", "Олег", "Павел", "Сергей"],
 }
 #: Letters for new names and addresses, by script; vowels and consonants take turns.
 LETTERS = {"Latin": ("aeiou", "bdfgklmnprstv"), "Cyrillic": ("аеиоу", "бвгдзклмнпрст"), "Greek": ("αεηιου", "βγδζκλμνπρστ")}
 
+_GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
+#: Two capitalised words in a row, where a full name without a title may start.
+_CAPITALS = re.compile(r"(?<![\w-])([A-ZÀ-ÞА-Я][^\W\d_]+)(?= [A-ZÀ-ÞА-Я])")
+
 
 def _name_end(text: str, at: int) -> int:
     """Where the name that starts at ``at`` ends; ``at`` itself if there is none.
@@ -85,9 +106,13 @@ def name_parts(name: str) -> list[str]:
 
 
 def _find_names(text: str) -> list[tuple[int, int, str, str]]:
-    """Names after a title, and every other mention of their parts; told apart by their parts in lower case."""
-    places = [(m.end(), _name_end(text, m.end())) for m in _TITLE.finditer(text)]
-    places = [(start, end) for start, end in places if end > start]
+    """Names after a title or with a common given name, and every other mention of their parts; told apart by their parts in lower case."""
+    starts = {m.end() for m in _TITLE.finditer(text)} | {m.start() for m in _CAPITALS.finditer(text) if m[1] in _GIVEN}
+    places: list[tuple[int, int]] = []
+    for start in sorted(starts):
+        end = _name_end(text, start)
+        if end > start and (not places or start >= places[-1][1]):
+            places.append((start, end))
     known = {form for start, end in places for part in name_parts(text[start:end]) if len(part) > 1 for form in (part, part.upper())}
     if known:
         part = f"(?:{'|'.join(map(re.escape, sorted(known, key=lambda x: (-len(x), x))))})(?![\\w\u0300-\u036f])"
@@ -111,15 +136,14 @@ def _find_names(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """``start``, ``end``, ``kind`` and what tells the entity apart: its letters in lower case, or its digits."""
+    """``start``, ``end``, ``kind`` and what tells the entity apart: its letters in lower case, or its digits, after a plus if there is one."""
     text = text or ""
     found = [(m.start(), m.end(), "mail", m[0].lower()) for m in _MAIL.finditer(text)] if "@" in text else []
-    if any(title in text for title in TITLES):
-        # Names within mail addresses are replaced with the address.
-        found += _find_names(_MAIL.sub(lambda m: "@" * len(m[0]), text) if found else text)
+    # Names within mail addresses are replaced with the address.
+    found += _find_names(_MAIL.sub(lambda m: "@" * len(m[0]), text) if found else text)
     for stretch in _DIGITS.finditer(text):
         for m in _NUMBER.finditer(text, stretch.start(), stretch.end() + 1):
-            found.append((m.start(), m.end(), m.lastgroup, re.sub(r"\D", "", m[0]) if m.lastgroup != "ip" else m[0]))
+            found.append((m.start(), m.end(), m.lastgroup, m[0] if m.lastgroup == "ip" else re.sub(r"(?!^\+)\D", "", m[0])))
     apart: list[tuple[int, int, str, str]] = []
     for x in sorted(found):
         if not apart or x[0] >= apart[-1][1]:
@@ -127,6 +151,15 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     return apart
 
 
+def told_gender(text: str, start: int) -> str | None:
+    """The gender that the title before a name tells, if any."""
+    before = text[max(0, start - 24) : start].split(" ")[:-1]
+    while before and before[-1] in _GENDER:
+        if gender := _GENDER[before.pop()]:
+            return gender
+    return None
+
+
 class _Draws:
     """An endless stream of choices that depends only on the key and what it is drawn for."""
 
@@ -157,35 +190,42 @@ def _luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def surrogate(kind: str, entity: str, key: str, attempt: int = 0) -> str:
-    """A replacement for an entity, or for one part of a name, in lower case; another one for each attempt."""
-    draws = _Draws(key, kind, entity, attempt)
+def surrogate(kind: str, entity: str, key: str, attempt: int = 0, gender: str | None = None) -> str:
+    """A replacement for an entity, or for one part of a name, in lower case; another one for each attempt.
+
+    From the fifth attempt on, numbers get longer, as those of the same length may be used up.
+    """
+    draws, more = _Draws(key, kind, entity, attempt), max(0, attempt - 3)
     if kind == "ip":
-        return ".".join(str(1 + draws.below(254)) for _ in range(4))
+        # Private addresses of the newer kind never run out.
+        return "fd" + ":".join(f"{draws.below(1 << 16):04x}" for _ in range(8))[2:] if more else ".".join(str(1 + draws.below(254)) for _ in range(4))
     if kind == "card":
-        body = entity[0] + "".join(str(draws.below(10)) for _ in entity[2:])
+        body = entity[0] + "".join(str(draws.below(10)) for _ in range(len(entity) - 2 + more))
         valid = _luhn_digit(entity[:-1]) == entity[-1]
         return body + (_luhn_digit(body) if valid else str(draws.below(10)))
     if kind == "phone":
-        kept = max(0, len(entity) - 10)
-        return entity[:kept] + "".join(str(draws.below(10)) for _ in entity[kept:])
+        code = _COUNTRY.match(entity)
+        kept = code[0] if code else entity[:1] if entity.startswith("0") else ""
+        return kept + "".join(str(draws.below(10)) for _ in range(len(entity) - len(kept) + more))
     if kind == "mail":
         name, _, domain = entity.rpartition("@")
         host, _, top = domain.rpartition(".")
         # One more letter for each attempt: very short addresses would run out of others.
         return f"{_new_letters(name + 'x' * attempt, draws)}@{_new_letters(host, draws)}.{top}"
-    same_gender = next((names for names in GIVEN_NAMES.values() if entity.title() in names), None)
-    if same_gender:
+    group = next((group for group, names in GIVEN_NAMES.items() if entity.title() in names), None)
+    if gender and group is None:
+        group = {"Latin": gender, "Cyrillic": f"{gender}, Cyrillic"}.get(_script(entity))
+    if group:
         # Double names, and longer ones, once the single ones are likely to be taken.
-        return "-".join(same_gender[draws.below(len(same_gender))].lower() for _ in range(1 + attempt // 3))
+        return "-".join(GIVEN_NAMES[group][draws.below(len(GIVEN_NAMES[group]))].lower() for _ in range(1 + attempt // 2))
     return _new_letters(entity + "x" * attempt, draws)
 
 
 def in_format_of(original: str, kind: str, new: str) -> str:
     """The surrogate with the original's separators or capitals; for an initial, its first letter."""
     if kind in ("card", "phone"):
-        digits = iter(new)
-        return re.sub(r"\d", lambda _: next(digits), original)
+        digits = iter(new.lstrip("+"))
+        return re.sub(r"\d", lambda _: next(digits), original) + "".join(digits)
     if kind == "name" and len(original) == 1:
         new = new[0]
     if original.isupper() and any(c.isalpha() for c in original):
@@ -194,41 +234,53 @@ def in_format_of(original: str, kind: str, new: str) -> str:
 
 
 def assign_surrogates(entities: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """``kind``, ``entity`` and ``surrogate`` for distinct entities; no two share a surrogate, and none is a real entity."""
+    """``kind``, ``entity`` and ``surrogate`` for distinct entities; no two share a surrogate, and none is a real entity.
+
+    A column ``gender``, if there is one, tells that of given names.
+    """
+    if "gender" not in entities.columns:
+        entities = entities.withColumn("gender", F.lit(None).cast("string"))
 
     def draw(attempt: int):
         @F.pandas_udf("string")
-        def drawn(kinds: pd.Series, values: pd.Series) -> pd.Series:
-            return pd.Series([surrogate(k, v, key, attempt) for k, v in zip(kinds, values, strict=True)], dtype=object)
+        def drawn(kinds: pd.Series, values: pd.Series, genders: pd.Series) -> pd.Series:
+            return pd.Series([surrogate(k, v, key, attempt, g) for k, v, g in zip(kinds, values, genders, strict=True)], dtype=object)
 
-        return drawn("kind", "entity")
+        return drawn("kind", "entity", "gender")
 
     real = entities.select("kind", F.col("entity").alias("surrogate"))
     done, open_, attempt = None, entities, 0
     while True:
-        tried = checkpointed(open_.select("kind", "entity", draw(attempt).alias("surrogate")))
+        tried = checkpointed(open_.select("kind", "entity", "gender", draw(attempt).alias("surrogate")))
         taken = real if done is None else real.unionByName(done.select("kind", "surrogate"))
         # Of those that drew the same surrogate, the first in order keeps it.
         firsts = tried.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).join(taken, ["kind", "surrogate"], "left_anti")
         settled = checkpointed(firsts.select("kind", "entity", "surrogate"))
         done = settled if done is None else checkpointed(done.unionByName(settled))
-        open_ = checkpointed(tried.join(settled, ["kind", "entity"], "left_anti").select("kind", "entity"))
+        open_ = checkpointed(tried.join(settled, ["kind", "entity"], "left_anti").select("kind", "entity", "gender"))
         if open_.isEmpty():
             return done
         attempt += 1
 
 
 def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """``docs`` with surrogates in ``text`` and a new column ``n_replaced``.
+    """``docs`` with surrogates in ``text`` and a column ``n_replaced``, which replaces one of that name.
 
     Null and empty texts, and texts without personal data, stay as they are.
     Every row is changed by its own text, whatever its id. ``n_chars``, if there
     is such a column, is not brought up to date.
     """
 
-    @F.pandas_udf("array<struct<kind: string, entity: string>>")
+    def distinct(text: str | None) -> list[dict]:
+        genders: dict[tuple[str, str], str | None] = {}
+        for start, _, kind, entity in find_entities(text):
+            gender = told_gender(text, start) if kind == "name" else None
+            genders[kind, entity] = genders.get((kind, entity)) or gender
+        return [{"kind": kind, "entity": entity, "gender": genders[kind, entity]} for kind, entity in sorted(genders)]
+
+    @F.pandas_udf("array<struct<kind: string, entity: string, gender: string>>")
     def entities(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"kind": k, "entity": e} for k, e in sorted({x[2:] for x in find_entities(t)})], na_action=None)
+        return texts.map(distinct, na_action=None)
 
     def rewrite(text: str, names: dict[tuple[str, str], str]) -> str:
         out, at = [], 0
@@ -247,16 +299,21 @@ def replace_personal_data(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     def rewritten(texts: pd.Series, given: pd.Series) -> pd.Series:
         return pd.Series([rewrite(t, {(g["kind"], g["entity"]): g["surrogate"] for g in own}) for t, own in zip(texts, given, strict=True)], dtype=object)
 
-    with_any = docs.withColumn("_found", entities("text"))
-    some = with_any.where(F.size("_found") > 0).withColumn("_row", F.struct("doc_id", F.xxhash64("text")))
-    found = some.select("_row", F.explode("_found").alias("found")).select("_row", "found.*")
+    # The documents' own columns are kept apart, whatever their names.
+    with_any = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), entities("text").alias("found"))
+    some = with_any.where(F.size("found") > 0).withColumn("row", F.struct("doc.doc_id", F.xxhash64("doc.text")))
+    found = some.select("row", F.explode("found").alias("found")).select("row", "found.*")
     drawn_for = F.when(F.col("kind") == "name", F.split("entity", " ")).otherwise(F.array("entity"))
-    mentions = checkpointed(found.select("_row", "kind", F.explode(drawn_for).alias("entity")).distinct())
-    named = assign_surrogates(checkpointed(mentions.select("kind", "entity").distinct()), key)
-    given = mentions.join(named, ["kind", "entity"]).groupBy("_row").agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("_given"))
-    changed = some.join(given, "_row").withColumn("text", rewritten("text", "_given")).withColumn("n_replaced", F.size("_found"))
-    same = with_any.where(F.size("_found") == 0).withColumn("n_replaced", F.lit(0))
-    return changed.select(*docs.columns, "n_replaced").unionByName(same.select(*docs.columns, "n_replaced"))
+    parts = found.select("row", "kind", "gender", F.size(drawn_for).alias("n"), F.posexplode(drawn_for).alias("at", "entity"))
+    # A title tells the gender of the first of several parts, the given name.
+    gender = F.when((F.col("at") == 0) & (F.col("n") > 1), F.col("gender"))
+    mentions = checkpointed(parts.groupBy("row", "kind", "entity").agg(F.max(gender).alias("gender")))
+    drawn = assign_surrogates(checkpointed(mentions.groupBy("kind", "entity").agg(F.mode("gender", True).alias("gender"))), key)
+    given = mentions.join(drawn, ["kind", "entity"]).groupBy("row").agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("given"))
+    changed = some.join(given, "row").select("doc", rewritten("doc.text", "given").alias("new"), F.size("found").alias("n"))
+    same = with_any.where(F.size("found") == 0).select("doc", F.col("doc.text").alias("new"), F.lit(0).alias("n"))
+    own = [F.col("new").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_replaced"]
+    return changed.unionByName(same).select(*own, F.col("n").alias("n_replaced"))
 
 
 def run_pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
