@@ -1,7 +1,8 @@
 """Orders that stay pending for too long, reported by a stream over the nightly loads.
 
-The stream keeps each pending order as state, with a timer for the night on which
-its time is up. The clock is the watermark, which follows the dates of the loads.
+The stream keeps the pending orders as state, in groups, each with a timer for the
+night on which the time of its next order is up. The clock is the watermark, which
+follows the dates of the loads.
 
 A night can reach the stream in several batches. An order is reported with the
 first of them; if a later one shows that it stopped pending that same night, the
@@ -19,52 +20,67 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 PENDING = "PENDING"
 DAYS = 7
+#: Groups that the orders are dealt into. One call of Python follows a whole group, as calls cost far more than orders.
+GROUPS = 1024
 _DAY_MS = 86_400_000
 
 
 def _follower(days: int):
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        since, reported = state.get if state.exists else (None, False)
-        rows = sorted((row for frame in frames for row in zip(frame.day, frame.load_seq, frame.status, strict=True)), key=lambda row: row[:2])
+        # Orders that are pending, with the day since when: those still to be reported, and those that were.
+        waiting, reported = state.get if state.exists else ({}, {})
+        rows = sorted(row for frame in frames for row in zip(frame.day, frame.load_seq, frame.order_id, frame.pending, strict=True))
         log = []
-        for day, _, status in rows:
-            if since is not None and not reported and day > since + days:
-                log.append((since, False))
-                reported = True
-            if status == PENDING:
-                since, reported = (day, False) if since is None else (since, reported)
-            elif since is not None:
-                if reported and day <= since + days:
-                    log.append((since, True))
-                since = None
-        if since is None:
-            if state.exists:
-                state.remove()
-        else:
-            # The watermark is a millisecond behind the latest night, and a timer goes off once it is behind the watermark.
-            alarm = (since + days) * _DAY_MS - 2
-            if not reported and alarm < state.getCurrentWatermarkMs():
-                log.append((since, False))
-                reported = True
-            state.update((int(since), reported))
-            if not reported:
-                state.setTimeoutTimestamp(int(alarm))
-        yield pd.DataFrame([(key[0], since, since + days, withdrawn) for since, withdrawn in log], columns=["order_id", "since", "due", "withdrawn"])
+        for day, _, order, pending in rows:
+            since = waiting.get(order)
+            if since is not None and day > since + days:
+                log.append((order, since, False))
+                reported[order] = waiting.pop(order)
+            if pending:
+                if order not in reported:
+                    waiting.setdefault(order, day)
+            elif waiting.pop(order, None) is None and (since := reported.pop(order, None)) is not None and day <= since + days:
+                log.append((order, since, True))
+        # The watermark is a millisecond behind the latest night, and a timer goes off once it is behind the watermark.
+        for order in [o for o, since in waiting.items() if _alarm(since, days) < state.getCurrentWatermarkMs()]:
+            log.append((order, waiting[order], False))
+            reported[order] = waiting.pop(order)
+        if waiting or reported:
+            state.update((waiting, reported))
+            if waiting:
+                state.setTimeoutTimestamp(_alarm(min(waiting.values()), days))
+        elif state.exists:
+            state.remove()
+        if log:
+            yield pd.DataFrame([(order, since, since + days, withdrawn) for order, since, withdrawn in log], columns=["order_id", "since", "due", "withdrawn"])
 
     return follow
 
 
-def pending_reports(loads: DataFrame, days: int = DAYS) -> DataFrame:
+def _alarm(since: int, days: int) -> int:
+    return int(since + days) * _DAY_MS - 2
+
+
+def pending_reports(loads: DataFrame, days: int = DAYS, groups: int = GROUPS) -> DataFrame:
     """The log of reports of a stream of load rows, for append mode: ``order_id``, ``pending_since``, ``reported_on``, ``withdrawn``.
 
     Rows must arrive in order of ``loaded_on``, then ``load_seq``; batches may
     begin and end anywhere. An order is pending from its first pending row to its
     next row of another status, and is reported if that takes more than ``days``.
+    Orders are followed in ``groups`` by a hash of their id; a checkpoint holds for
+    one number of groups.
     """
     day = F.unix_date("loaded_on")
-    nights = loads.select("order_id", "load_seq", "status", day.alias("day"), F.timestamp_seconds(day.cast("long") * 86400).alias("night"))
-    log = nights.withWatermark("night", "1 millisecond").groupBy("order_id").applyInPandasWithState(
-        _follower(days), "order_id string, since int, due int, withdrawn boolean", "since int, reported boolean", "append", GroupStateTimeout.EventTimeTimeout
+    nights = loads.select(
+        F.pmod(F.xxhash64("order_id"), F.lit(groups)).cast("int").alias("group"),
+        "order_id",
+        "load_seq",
+        F.col("status").eqNullSafe(PENDING).alias("pending"),
+        day.alias("day"),
+        F.timestamp_seconds(day.cast("long") * 86400).alias("night"),
+    )
+    log = nights.withWatermark("night", "1 millisecond").groupBy("group").applyInPandasWithState(
+        _follower(days), "order_id string, since int, due int, withdrawn boolean", "waiting map<string,int>, reported map<string,int>", "append", GroupStateTimeout.EventTimeTimeout
     )
     return log.select("order_id", F.date_from_unix_date("since").alias("pending_since"), F.date_from_unix_date("due").alias("reported_on"), "withdrawn")
 

@@ -10,7 +10,7 @@ import pytest
 from helpers import canonical, sql_rows, write_tables
 
 from ordermill import schemas
-from ordermill.streaming.counts import ResultTable, run_until_caught_up
+from ordermill.streaming.counts import ResultTable, run_until_caught_up, start_counts
 from ordermill.streaming.pending import STUCK_ORDERS_SQL, pending_reports, standing_reports
 
 #: Night, order, status, in order of arrival.
@@ -40,3 +40,15 @@ def test_an_order_is_reported_when_its_week_is_over(spark, workdir, cuts):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW order_loads AS SELECT * FROM '{workdir}/order_loads.parquet/*.parquet'")
     assert canonical(got) == sql_rows(con, STUCK_ORDERS_SQL)
+
+
+def test_orders_are_followed_in_groups(spark, workdir):
+    """One call of Python and one row of state for a group, however many orders it has."""
+    rows = [(i, dt.date(2024, 1, 1 if i < 300 else 9), f"O{i}", None, "U1", "A", 1, "PENDING") for i in range(301)]
+    spark.createDataFrame(rows, schemas.ORDER_LOADS).coalesce(1).write.parquet(os.path.join(workdir, "source", "b0"))
+    stream = pending_reports(spark.readStream.schema(schemas.ORDER_LOADS).parquet(os.path.join(workdir, "source", "*")), groups=4)
+    log = ResultTable(os.path.join(workdir, "log"), "append")
+    query = start_counts(stream, os.path.join(workdir, "cp"), log, "append", available_now=True)
+    query.awaitTermination()
+    assert standing_reports(spark.read.parquet(log.path)).count() == 300
+    assert max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators) <= 4
