@@ -29,6 +29,20 @@ from ordermill.sources.tables import read_order_loads
 
 #: Earliest orders kept for each customer.
 KEPT = 4
+#: Numbers that ids are hashed to, to find few rows among many. It bounds what each executor is sent for that.
+HASHES = 1 << 24
+
+
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` can be among the ids of ``wanted``, and few others, told by a hash without a shuffle of ``rows``."""
+    number = F.pmod(F.xxhash64(key), F.lit(HASHES)).cast("int")
+    numbers = F.broadcast(wanted.select(number.alias("_number")).distinct())
+    return rows.withColumn("_number", number).join(numbers, "_number", "left_semi").drop("_number")
+
+
+def _used_up() -> Column:
+    """Whether none of a customer's kept orders is left, though there were others beyond them."""
+    return (F.size("earliest") == 0) & F.col("horizon").isNotNull()
 
 
 class FirstOrders:
@@ -48,29 +62,30 @@ class FirstOrders:
         spark.createDataFrame([], self.schema).write.mode("append").partitionBy("loaded_on").parquet(self.path)
 
     def log(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """All rows but those of customers whose kept orders were used up; :meth:`load` adds a full one for each of them."""
+        return self.spark.read.schema(self.schema).parquet(self.path).where(~_used_up())
 
     def load(self, loads: DataFrame, night) -> None:
         """Take in the rows of ``loads`` that came on ``night``. Nights go in order; a repeated one changes nothing."""
         night = as_date(night)
         new = checkpointed(current_orders(loads.where(F.col("loaded_on") == F.lit(night))))
         rows = self._changed(new, self.log().where(F.col("loaded_on") < F.lit(night)))
-        used_up = (F.size("earliest") == 0) & F.col("horizon").isNotNull()
         seen = Observation(f"first_orders_{uuid.uuid4().hex[:8]}")
         target = f"{self.path}/loaded_on={night.isoformat()}"
-        rows.observe(seen, F.count_if(used_up).alias("used_up")).write.mode("overwrite").parquet(target)
+        rows.observe(seen, F.count_if(_used_up()).alias("used_up")).write.mode("overwrite").parquet(target)
         if seen.get["used_up"]:
-            written = checkpointed(self.spark.read.parquet(target))
-            found = self._from_history(written.where(used_up), loads.where(F.col("loaded_on") <= F.lit(night)))
-            checkpointed(written.where(~used_up).unionByName(found)).write.mode("overwrite").parquet(target)
+            used_up = checkpointed(self.spark.read.parquet(target).where(_used_up()))
+            self._from_history(used_up, loads.where(F.col("loaded_on") <= F.lit(night))).write.mode("append").parquet(target)
 
     def _changed(self, new: DataFrame, log: DataFrame) -> DataFrame:
         """Customers whose earliest orders the orders of a load change, with the orders as they are then."""
         bought = self._first_few(purchases(new).select("user_id", purchase_key().alias("order")))
         # Old rows of the log may name customers too many, who then turn out unchanged.
-        held = log.select("user_id", F.explode("earliest.oid").alias("resent")).join(new.select(F.col("order_id").alias("resent")), "resent", "left_semi")
+        resent = new.select(F.col("order_id").alias("resent"))
+        held = checkpointed(_likely(log.select("user_id", F.explode("earliest.oid").alias("resent")), "resent", resent).join(resent, "resent", "left_semi"))
         touched = bought.unionByName(held, allowMissingColumns=True).groupBy("user_id").agg(F.collect_list("order").alias("bought"), F.collect_set("resent").alias("resent"))
-        state = log.join(touched, "user_id", "left_semi").groupBy("user_id").agg(F.max_by(F.struct("earliest", "horizon"), "loaded_on").alias("was"))
+        users = purchases(new).select("user_id").unionByName(held.select("user_id"))
+        state = _likely(log, "user_id", users).groupBy("user_id").agg(F.max_by(F.struct("earliest", "horizon"), "loaded_on").alias("was"))
         horizon = F.col("was.horizon")
         still = F.filter(F.coalesce("was.earliest", self._none()), lambda o: ~F.array_contains("resent", o["oid"]))
         nearer = F.filter("bought", lambda o: horizon.isNull() | (o <= horizon))
@@ -97,8 +112,9 @@ class FirstOrders:
 
         Only orders that ever were theirs are looked at, in the state that they have now.
         """
-        theirs = loads.join(used_up.select("user_id"), "user_id", "left_semi").select("order_id").distinct()
-        bought = purchases(current_orders(loads.join(theirs, "order_id", "left_semi"))).select("user_id", purchase_key().alias("order"))
+        theirs = checkpointed(_likely(loads, "user_id", used_up).join(used_up, "user_id", "left_semi").select("order_id").distinct())
+        versions = _likely(loads, "order_id", theirs).join(theirs, "order_id", "left_semi")
+        bought = purchases(current_orders(versions)).select("user_id", purchase_key().alias("order"))
         few = self._first_few(bought.join(used_up.select("user_id"), "user_id", "left_semi"))
         lists = few.groupBy("user_id").agg(F.collect_list("order").alias("orders"))
         none_beyond = F.lit(None).cast(self.schema["horizon"].dataType)

@@ -75,3 +75,22 @@ def test_daily_run_needs_no_history_with_the_table(spark, workdir):
         daily_run(rebuilt, orders, products, day)
     for name in ("daily_revenue", "daily_category_orders", "daily_new_customers"):
         assert canonical(kept.table(name).collect(), drop=("created_at",)) == canonical(rebuilt.table(name).collect(), drop=("created_at",))
+
+
+def test_few_rows_are_found_without_a_shuffle_of_all(spark):
+    history = spark.range(1000).select(F.concat(F.lit("U"), "id").alias("user_id"))
+    found = first_orders._likely(history, "user_id", history.where("user_id IN ('U7', 'U70')"))
+    assert {"U7", "U70"} <= {r.user_id for r in found.collect()} and found.count() < 10
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_customer_whose_kept_orders_are_withdrawn_gets_the_next_one(spark, workdir):
+    """Such customers get a second row for the night; the table shows that one only."""
+    nights = [[("O1", 1, "COMPLETE"), ("O2", 2, "COMPLETE"), ("O3", 3, "COMPLETE")], [("O1", 1, "CANCEL"), ("O2", 2, "CANCEL")]]
+    rows = [(10 * n + i, dt.date(2024, 1, 5 + n), o, dt.datetime(2024, 1, day), "U1", "P1", 1, status) for n, night in enumerate(nights) for i, (o, day, status) in enumerate(night)]
+    loads, table = spark.createDataFrame(rows, LOADS), first_orders.FirstOrders(spark, workdir + "/firsts", kept=1)
+    for night in ("2024-01-05", "2024-01-06", "2024-01-06"):
+        table.load(loads, night)
+    assert [r.order_id for r in table.current().collect()] == ["O3"]
+    assert [(r.added, r.changed, r.customers) for r in table.changes(loads).orderBy("loaded_on").collect()] == [(1, 0, 1), (0, 1, 1)]
+    assert table.log().where("loaded_on = '2024-01-06'").count() == 1
