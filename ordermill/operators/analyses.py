@@ -7,6 +7,8 @@ shared account never piles up in one task.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,20 +123,33 @@ def sales_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     ``by_month``, ``by_category`` and ``by_status`` tell which columns a row is
     split by; the others are null. In a column that it is split by, null stands
-    for orders without that value. Orders are first reduced to one row per
-    customer and finest group, since each of them takes part in eight rows.
+    for orders without that value. Sums come from one row per finest group. Only
+    customers have to be told apart in each of the eight ways to group; there a
+    row of the result is a number, which keeps what a task holds small.
     """
-    groups = [F.trunc(order_date(), "month").alias("month"), F.col("category"), F.col("status")]
+    by = ("month", "category", "status")
     value = (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
-    finest = join_products(orders, products).groupBy(*groups, "user_id").agg(
-        F.count("*").alias("order_count"), F.sum("quantity").alias("quantity"), F.sum(value).alias("value")
+    priced = join_products(orders, products).withColumn("month", F.trunc(order_date(), "month"))
+    finest = checkpointed(
+        priced.groupBy(*by).agg(F.count("*").alias("order_count"), F.sum("quantity").alias("quantity"), F.sum(value).alias("value"))
     )
-    split = [(F.grouping(c) == 0).alias(f"by_{c}") for c in ("month", "category", "status")]
-    cube = finest.cube("month", "category", "status").agg(
-        *split,
+    cube = finest.cube(*by).agg(
+        *((F.grouping(c) == 0).alias(f"by_{c}") for c in by),
         F.sum("order_count").alias("order_count"),
-        F.count_distinct("user_id").alias("customers"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("value").cast("decimal(31,2)").alias("total_value"),
     )
-    return cube.select("by_month", "by_category", "by_status", "month", "category", "status", "order_count", "customers", "total_quantity", "total_value")
+    cells = checkpointed(cube.withColumn("cell", F.monotonically_increasing_id()))
+    # The eight rows of the result that each finest group belongs to.
+    split = [
+        F.struct(*(F.lit(on).alias(f"by_{c}") for c, on in zip(by, chosen, strict=True)), *(F.when(F.lit(on), F.col(c)).alias(c) for c, on in zip(by, chosen, strict=True)))
+        for chosen in product((True, False), repeat=len(by))
+    ]
+    named = cells.select(F.struct(*(f"by_{c}" for c in by), *by).alias("row"), "cell")
+    places = finest.select(F.struct(*by).alias("group"), F.explode(F.array(*split)).alias("row")).join(named, "row")
+    places = places.groupBy("group").agg(F.collect_list("cell").alias("cells"))
+    seen = priced.where(F.col("user_id").isNotNull()).select(F.struct(*by).alias("group"), "user_id").distinct()
+    customers = seen.join(F.broadcast(places), "group").select(F.explode("cells").alias("cell"), "user_id").groupBy("cell").agg(F.count_distinct("user_id").alias("customers"))
+    return cells.join(customers, "cell", "left").select(
+        *(f"by_{c}" for c in by), *by, "order_count", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"), "total_quantity", "total_value"
+    )
