@@ -1,4 +1,4 @@
-"""The sales cube's customers. The orders are made up for the test."""
+"""The sales cube's customers and the price lookup's parts. The orders and prices are made up for the test."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import datetime as dt
 
 from ordermill import schemas
 from ordermill.operators.analyses import sales_cube
+from ordermill.operators.asof import with_price_at
 
 DAY = dt.datetime(2024, 1, 5)
 
@@ -21,3 +22,11 @@ def test_customers_count_once_in_every_row_of_the_cube(spark):
     assert got[False, True, False, "food", None] == (2, 2)
     assert got[False, True, False, None, None] == (2, 1)
     assert got[False, False, True, None, "COMPLETE"] == (3, 1)
+
+
+def test_only_frequent_products_are_split(spark):
+    orders = spark.createDataFrame([(i, "A" if i < 9 else "B", DAY + dt.timedelta(days=i % 3)) for i in range(10)], "id int, product_id string, at timestamp_ntz")
+    history = spark.createDataFrame([("A", DAY, 1), ("A", DAY + dt.timedelta(days=1), 2), ("B", DAY, 5)], "product_id string, valid_from timestamp_ntz, price int")
+    for frequent in (5, 100):
+        rows = with_price_at(orders, "at", history, frequent=frequent).collect()
+        assert {r.id: r.held.price for r in rows} == {i: 5 if i == 9 else min(i % 3 + 1, 2) for i in range(10)}
