@@ -118,7 +118,7 @@ def touched_days(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     return replaced.select("order_date").union(incoming.select("order_date")).distinct()
 
 
-def upsert_orders(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+def upsert_orders(warehouse: Warehouse, incoming: DataFrame, touched: set | None = None) -> DataFrame:
     """Replace the rows of incoming order ids; returns the new table.
 
     ``incoming`` has one row per order id, with its ``order_date``, and must not
@@ -126,10 +126,12 @@ def upsert_orders(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
     replaced row or receive an incoming row are rewritten (a dynamic partition
     overwrite); every other day of the table is left as it is. The rewritten
     days are checkpointed first, because they are computed from the partitions
-    being replaced.
+    being replaced. A caller that knows the :func:`touched_days` already gives them
+    as ``touched``; days too many do no harm.
     """
     current = warehouse.table(ORDER_TABLE)
-    touched = {r[0] for r in touched_days(warehouse, incoming).collect()}
+    if touched is None:
+        touched = {r[0] for r in touched_days(warehouse, incoming).collect()}
     undated = None in touched
     days = sorted(d for d in touched if d is not None)
     if undated:

@@ -58,8 +58,9 @@ class CategorySales:
         orders = checkpointed(Warehouse.with_order_date(batch))
         noted = os.path.join(self.journal, f"batch={batch_id}")
         touched_days(self.warehouse, orders).write.mode("append").parquet(noted)
-        upsert_orders(self.warehouse, orders)
-        self.restate([r.order_date for r in orders.sparkSession.read.parquet(noted).distinct().collect()])
+        days = [r.order_date for r in orders.sparkSession.read.parquet(noted).distinct().collect()]
+        upsert_orders(self.warehouse, orders, set(days))
+        self.restate(days)
 
     def restate(self, days: list) -> None:
         """Compute the sales of these days from the order table."""

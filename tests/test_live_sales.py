@@ -58,3 +58,13 @@ def test_a_batch_cut_short_is_made_good_when_it_comes_again(spark, workdir, monk
         sales(moved, 1)
     sales(moved, 1)
     assert _state(sales) == {("2024-01-02", "food", 1, 2, "None")}
+
+
+def test_the_order_table_is_searched_once_a_batch(spark, workdir, monkeypatch):
+    """The days to rewrite are noted before the table changes, and not looked for again."""
+    products = spark.createDataFrame([("A", "a", None, "food")], schemas.PRODUCTS)
+    sales = CategorySales(Warehouse(spark, os.path.join(workdir, "marts")), products, os.path.join(workdir, "journal"))
+    monkeypatch.setattr("ordermill.plans.loads.touched_days", None)
+    for day in (1, 2):
+        sales(current_orders(_records(spark, [(day, "S1", f"2024-01-0{day} 10:00:00", "A", 2, "COMPLETE")], 0)), day)
+    assert _state(sales) == {("2024-01-02", "food", 1, 2, "None")}
