@@ -22,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 from math import log
 
 import numpy as np
@@ -43,7 +44,7 @@ VOTE_POWER = 2
 #: A term in more than this share of the examples is common.
 COMMON_SHARE = 0.05
 #: Texts compared at a time.
-COMPARED_AT_ONCE = 64
+COMPARED_AT_ONCE = 256
 #: Examples in a block, blocks computed before others are skipped, and groups by which examples are arranged.
 BLOCK = 32
 FIRST_BLOCKS = 4
@@ -63,8 +64,9 @@ def text_terms(text: str | None) -> dict[str, int]:
     stems = Counter([w[:STEM] for w in _WORD.findall((text or "").lower())])
     terms = dict(stems)
     for stem, n in stems.items():
-        for level in range(2, min(n, LEVELS) + 1):
-            terms[f"{stem}+{level}"] = n - level + 1
+        if n > 1:
+            for level in range(2, min(n, LEVELS) + 1):
+                terms[f"{stem}+{level}"] = n - level + 1
     return terms
 
 
@@ -120,20 +122,25 @@ class ExampleIndex:
 
     def unit(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Places and weights of a text's terms as a unit vector; terms that no example has only add to its length."""
-        places = np.fromiter((self.places.get(t, -1) for t in counts), np.int32, len(counts))
+        places = np.fromiter(map(self.places.get, counts, repeat(-1)), np.int32, len(counts))
         values = 1 + np.log(np.fromiter(counts.values(), float, len(counts)))
         known = places >= 0
         unseen = values[~known] * log(len(self.ids) + 1)
         places, values = places[known], values[known] * self.idf[places[known]]
         return places, values / (np.sqrt(values @ values + unseen @ unseen) or 1.0)
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """How many examples have each term."""
+        return np.diff(self.offsets)
+
     @cached_property
     def blocks(self) -> np.ndarray:
         """The weights of common terms by block, term and example. Made in each task, as the postings are smaller to send."""
-        n = int((np.diff(self.offsets) > COMMON_SHARE * len(self.ids)).sum())
+        n = int((self.lengths > COMMON_SHARE * len(self.ids)).sum())
         table, end = np.zeros((-(-len(self.ids) // BLOCK), n, BLOCK)), self.offsets[n]
         own = self.examples[:end]
-        table[own // BLOCK, np.repeat(np.arange(n), np.diff(self.offsets[: n + 1])), own % BLOCK] = self.weights[:end]
+        table[own // BLOCK, np.repeat(np.arange(n), self.lengths[:n]), own % BLOCK] = self.weights[:end]
         return table
 
     @cached_property
@@ -154,19 +161,23 @@ class ExampleIndex:
             places, weights = self.unit(counts)
             often = places < queries.shape[1]
             queries[row, places[often]] = weights[often]
-            starts, lengths = self.offsets[places[~often]], np.diff(self.offsets)[places[~often]]
+            places, weights = places[~often], weights[~often]
+            starts, lengths = self.offsets[places], self.lengths[places]
             at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-            rare[row] = np.bincount(self.examples[at], np.repeat(weights[~often], lengths) * self.weights[at], size)
+            rare[row] = np.bincount(self.examples[at], np.repeat(weights, lengths) * self.weights[at], size)
         rare = rare.reshape(len(texts), -1, BLOCK)
         bounds = queries @ self.maxima + rare.max(axis=2, initial=0)
         scores = np.full(rare.shape, -np.inf)
+        promising = np.argsort(-bounds, axis=1)[:, : FIRST_BLOCKS + n // BLOCK]
         first = np.zeros(bounds.shape, bool)
-        np.put_along_axis(first, np.argsort(-bounds, axis=1)[:, : FIRST_BLOCKS + n // BLOCK], True, axis=1)
+        np.put_along_axis(first, promising, True, axis=1)
         self._compute(scores, queries, rare, first)
+        least = np.zeros(len(texts))
         if not first.all():
-            least = np.partition(scores.reshape(len(texts), -1), -n, axis=1)[:, -n]
+            computed = np.take_along_axis(scores, promising[:, :, None], axis=1).reshape(len(texts), -1)
+            least = np.partition(computed, -n, axis=1)[:, -n]
             self._compute(scores, queries, rare, ~first & (bounds + ROUNDING >= least[:, None]))
-        return [_largest(own[: len(self.ids)], self.ids, n) for own in scores.reshape(len(texts), -1)]
+        return [_largest(own[: len(self.ids)], self.ids, n, low) for own, low in zip(scores.reshape(len(texts), -1), least, strict=True)]
 
     def _compute(self, scores: np.ndarray, queries: np.ndarray, rare: np.ndarray, wanted: np.ndarray) -> None:
         for block in np.flatnonzero(wanted.any(axis=0)):
@@ -210,9 +221,11 @@ def fit_probability(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -
     return steepness, -float(line[1]) / steepness
 
 
-def _largest(scores: np.ndarray, ids: np.ndarray, n: int) -> list[tuple[float, int]]:
-    least = np.partition(scores, -n)[-n] if len(scores) > n else 0.0
+def _largest(scores: np.ndarray, ids: np.ndarray, n: int, least: float) -> list[tuple[float, int]]:
+    """The ``n`` largest positive scores with their places; none of them is below ``least``."""
     near = np.flatnonzero((scores >= least) & (scores > 0))
+    if len(near) > n:
+        near = near[scores[near] >= np.partition(scores[near], -n)[-n]]
     near = near[np.lexsort((ids[near], -scores[near]))][:n]
     return list(zip(scores[near].tolist(), near.tolist(), strict=True))
 
