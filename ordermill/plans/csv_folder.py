@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
 from ordermill.functions.jsoncodec import encode_json_rows
-from ordermill.functions.timeparse import EVENT_TIME_FORMAT, parse_event_time
+from ordermill.functions.timeparse import EVENT_TIME_SHAPE
 from ordermill.operators.quality import any_rule_broken, order_rules, product_rules
 from ordermill.plans.warehouse import ORDER_TABLE, PRODUCT_TABLE, Warehouse
 from ordermill.session import shared_dir
@@ -28,7 +28,8 @@ _BROKEN = "_broken"
 def _typed(name: str, kind) -> F.Column:
     text = F.col(name)
     if name == "order_timestamp":
-        return F.when(parse_event_time(text).isNotNull(), F.to_timestamp_ntz(text, F.lit(EVENT_TIME_FORMAT)))
+        # A cast is much faster than a parse by format, and as strict on text of this shape, but for the year 0.
+        return F.when(text.rlike(EVENT_TIME_SHAPE) & ~text.startswith("0000"), text.try_cast(kind))
     return text if isinstance(kind, StringType) else text.try_cast(kind)
 
 

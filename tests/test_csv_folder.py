@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from ordermill.plans.csv_folder import file_messages, load_folder, orders_with_products
+from pyspark.sql import functions as F
+
+from ordermill import schemas
+from ordermill.plans.csv_folder import file_messages, load_folder, orders_with_products, read_records
 from ordermill.plans.warehouse import Warehouse
 
 PRODUCTS = 'product_id,product_name,price,category\nPROD-1,"Tea, ""green""\nloose ",2.50,Beverage\nPROD-2,Ü,1.00,Food\n'
@@ -30,6 +33,17 @@ def test_good_files_are_loaded_and_a_faulty_one_changes_nothing(spark, workdir):
         assert not report[1]["loaded"] and report[1]["faulty"] > 0 and report[1]["rows"] == 1, bad
 
 
+def test_only_real_times_in_full_are_read(spark, workdir):
+    good = ["0001-01-01 00:00:00", "2024-02-29 23:59:59", "9999-12-31 00:00:00"]
+    bad = ["0000-01-01 00:00:00", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01", " 2024-01-01 00:00:00", "2024-01-01 00:00:00.5"]
+    lines = "".join(f'ORD-{i},"{time}",U,P,1,C\n' for i, time in enumerate(good + bad))
+    folder = folder_with(f"{workdir}/times", PRODUCTS, ORDERS.split("\n")[0] + "\n" + lines)
+    records = read_records(spark, f"{folder}/orders.csv", schemas.ORDERS)
+    assert "gettimestamp" not in records._jdf.queryExecution().optimizedPlan().toString().lower(), "a parse by format is slow"
+    assert [r.t for r in records.where("not _broken").select(F.col("order_timestamp").cast("string").alias("t")).collect()] == good
+    assert records.where("_broken and order_timestamp is null").count() == len(bad)
+
+
 def test_every_record_becomes_a_message(spark, workdir):
     folder = folder_with(f"{workdir}/files", PRODUCTS, ORDERS + "ORD-2,,U,P,,C\n")
     assert [r.value for r in file_messages(spark, folder, "orders").collect()] == [
