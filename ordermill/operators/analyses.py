sales_cube: count customers without copying their rows

Symptom: over 30 million orders, sales_cube spilled 1187 MB to disk, and one task counted the customers of the grand total alone.
Evidence: event log of that run, a larger copy of the tables in 6 local tasks: the two stages that spilled held eight copies of each customer's row, 104 million in all, and up to 839 MB in a task.
Fix: each customer's rows meet once and are sorted there; a customer counts in the first row of each combination, so subtotals are plain sums over the finest groups. The number of tasks follows the number of orders.
Effect: at 1 GB of input CPU 1106 -> 531 s, shuffle 1.49 -> 0.83 GB, spill 0.74 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 1040 -> 285 MB; at 6 GB of input CPU 5268 -> 2000 s, shuffle 10.00 -> 5.17 GB, spill 5.46 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 82 -> 20 s, peak JVM execution memory of a task 1711 -> 471 MB; with hot keys, at 1 GB of input CPU 1018 -> 506 s, shuffle 1.43 -> 0.78 GB, spill 0.71 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 1040 -> 285 MB.

@@ -7,8 +7,6 @@ shared account never piles up in one task.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,9 @@ from ordermill.operators.enrich import join_products
 from ordermill.operators.filters import completed_orders, orders_in_days
 from ordermill.session import checkpointed
 
+#: Orders for each task that tells customers apart in the sales cube: few enough to be sorted in memory.
+CUBE_TASK_ORDERS = 1_000_000
+
 
 def category_best_sellers(orders: DataFrame, products: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
     """The ``k`` products with the highest revenue in each category as stored, at current prices.
@@ -118,14 +119,35 @@ def revenue_at_sale_price(orders: DataFrame, products: DataFrame, history: DataF
     )
 
 
+def _customers_by_group(priced: DataFrame, by: tuple[str, ...], tasks: int) -> DataFrame:
+    """Customers of each group of ``by``, in a column ``customers_<grouping id>`` for each way to choose among these columns.
+
+    There a customer counts in just one of the groups that share the chosen columns'
+    values, so that the customers of a subtotal are a sum over its groups. All rows of
+    a customer meet in one of ``tasks`` tasks, but no more than one for each group.
+    """
+    rows = priced.where(F.col("user_id").isNotNull()).select("user_id", *by).distinct().repartition(tasks, "user_id")
+    rows = rows.withColumn("customers_0", F.lit(1))
+    for i in range(len(by)):
+        # Rows in this order have those alike in the first few columns together, so three sorts are enough for all choices.
+        order = by[i:] + by[:i]
+        previous = Window.partitionBy("user_id").orderBy(*order)
+        first, starts = {}, F.row_number().over(previous) == 1
+        for k in range(len(by)):
+            if k:
+                starts = starts | ~F.lag(order[k - 1]).over(previous).eqNullSafe(F.col(order[k - 1]))
+            grouping_id = sum(2 ** (len(by) - 1 - by.index(c)) for c in order[k:])
+            first[f"customers_{grouping_id}"] = starts.cast("int")
+        rows = rows.withColumns(first)
+    return rows.groupBy(*by).agg(*(F.sum(f"customers_{n}").alias(f"customers_{n}") for n in range(2 ** len(by))))
+
+
 def sales_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, customers, units and value by month, category and status, with all subtotals.
 
     ``by_month``, ``by_category`` and ``by_status`` tell which columns a row is
     split by; the others are null. In a column that it is split by, null stands
-    for orders without that value. Sums come from one row per finest group. Only
-    customers have to be told apart in each of the eight ways to group; there a
-    row of the result is a number, which keeps what a task holds small.
+    for orders without that value. All figures of a row are sums over the finest groups.
     """
     by = ("month", "category", "status")
     value = (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
@@ -133,23 +155,14 @@ def sales_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
     finest = checkpointed(
         priced.groupBy(*by).agg(F.count("*").alias("order_count"), F.sum("quantity").alias("quantity"), F.sum(value).alias("value"))
     )
-    cube = finest.cube(*by).agg(
+    tasks = 1 + (finest.agg(F.sum("order_count")).first()[0] or 0) // CUBE_TASK_ORDERS
+    figures = finest.unionByName(_customers_by_group(priced, by, tasks), allowMissingColumns=True)
+    customers = F.coalesce(*(F.when(F.grouping_id() == n, F.sum(f"customers_{n}")) for n in range(2 ** len(by))), F.lit(0))
+    cube = figures.cube(*by).agg(
         *((F.grouping(c) == 0).alias(f"by_{c}") for c in by),
         F.sum("order_count").alias("order_count"),
+        customers.alias("customers"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("value").cast("decimal(31,2)").alias("total_value"),
     )
-    cells = checkpointed(cube.withColumn("cell", F.monotonically_increasing_id()))
-    # The eight rows of the result that each finest group belongs to.
-    split = [
-        F.struct(*(F.lit(on).alias(f"by_{c}") for c, on in zip(by, chosen, strict=True)), *(F.when(F.lit(on), F.col(c)).alias(c) for c, on in zip(by, chosen, strict=True)))
-        for chosen in product((True, False), repeat=len(by))
-    ]
-    named = cells.select(F.struct(*(f"by_{c}" for c in by), *by).alias("row"), "cell")
-    places = finest.select(F.struct(*by).alias("group"), F.explode(F.array(*split)).alias("row")).join(named, "row")
-    places = places.groupBy("group").agg(F.collect_list("cell").alias("cells"))
-    seen = priced.where(F.col("user_id").isNotNull()).select(F.struct(*by).alias("group"), "user_id").distinct()
-    customers = seen.join(F.broadcast(places), "group").select(F.explode("cells").alias("cell"), "user_id").groupBy("cell").agg(F.count_distinct("user_id").alias("customers"))
-    return cells.join(customers, "cell", "left").select(
-        *(f"by_{c}" for c in by), *by, "order_count", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"), "total_quantity", "total_value"
-    )
+    return checkpointed(cube.select(*(f"by_{c}" for c in by), *by, "order_count", "customers", "total_quantity", "total_value"))
