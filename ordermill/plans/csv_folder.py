@@ -6,7 +6,9 @@ Quoted fields may hold commas, quotes and line breaks; empty text counts as null
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,14 +59,20 @@ def load_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     report = []
     for table, (schema, rules, key) in FILES.items():
         warehouse.ensure((table,))
-        records = read_records(warehouse.spark, f"{folder.rstrip('/')}/{table}.csv", schema).checkpoint()
-        counts = records.agg(F.count("*").alias("records"), F.count_if(F.col(_BROKEN) | any_rule_broken(rules())).alias("faulty")).first()
+        # Records are judged and counted while their file is read.
+        seen = Observation(f"records_{uuid.uuid4().hex[:8]}")
+        faulty = F.count_if(F.col(_BROKEN) | any_rule_broken(rules()))
+        given = read_records(warehouse.spark, f"{folder.rstrip('/')}/{table}.csv", schema)
+        records = given.observe(seen, F.count("*").alias("records"), faulty.alias("faulty")).checkpoint()
+        counts = seen.get
         repeated = records.groupBy(key).count().where(F.col("count") > 1).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-        loaded = not counts.faulty and not repeated
+        loaded = not counts["faulty"] and not repeated
         if loaded:
             rows = records.drop(_BROKEN)
             warehouse.fill(table, Warehouse.with_order_date(rows) if table == ORDER_TABLE else rows)
-        report.append((table, loaded, counts.records, max(counts.faulty, repeated), warehouse.table(table).count()))
+        # A loaded table has just the file's records.
+        rows_after = counts["records"] if loaded else warehouse.table(table).count()
+        report.append((table, loaded, counts["records"], max(counts["faulty"], repeated), rows_after))
     return warehouse.spark.createDataFrame(report, "table string, loaded boolean, records long, faulty long, rows long")
 
 

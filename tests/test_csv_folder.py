@@ -33,6 +33,17 @@ def test_good_files_are_loaded_and_a_faulty_one_changes_nothing(spark, workdir):
         assert not report[1]["loaded"] and report[1]["faulty"] > 0 and report[1]["rows"] == 1, bad
 
 
+def test_records_are_counted_while_they_are_read(spark, workdir, monkeypatch):
+    """Only the table that a faulty file leaves as it was has to be counted; files without records count too."""
+    wh, counted, header = Warehouse(spark, f"{workdir}/warehouse"), [], ORDERS.split("\n")[0] + "\n"
+    monkeypatch.setattr(wh, "table", lambda name: counted.append(name) or Warehouse.table(wh, name))
+    steps = {"good": ORDERS, "bad": ORDERS + "ORD-2,,U,P,1,C\n", "header": header, "empty": ""}
+    reports = [load_folder(wh, folder_with(f"{workdir}/{name}", PRODUCTS, orders)).collect()[1] for name, orders in steps.items()]
+    assert [tuple(r) for r in reports] == [("orders", True, 1, 0, 1), ("orders", False, 2, 1, 1), ("orders", True, 0, 0, 0), ("orders", True, 0, 0, 0)]
+    assert counted == ["orders"]
+    assert wh.orders().count() == 0
+
+
 def test_only_real_times_in_full_are_read(spark, workdir):
     good = ["0001-01-01 00:00:00", "2024-02-29 23:59:59", "9999-12-31 00:00:00"]
     bad = ["0000-01-01 00:00:00", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-01-01", " 2024-01-01 00:00:00", "2024-01-01 00:00:00.5"]
