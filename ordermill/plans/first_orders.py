@@ -141,13 +141,21 @@ class FirstOrders:
         return full.select("loaded_on", "added", "changed", "removed", total.alias("customers"))
 
 
+def stored_by_night(loads: DataFrame, path: str) -> DataFrame:
+    """``loads``, stored in the new folder ``path`` with a partition for each ``loaded_on``, so that taking in a night reads only its own rows."""
+    # Each night gets few files, however the rows came, and a large one is written by several tasks.
+    loads.hint("rebalance", "loaded_on").write.partitionBy("loaded_on").parquet(path)
+    return loads.sparkSession.read.schema(loads.schema).parquet(path).select(loads.columns)
+
+
 def run_first_order_upkeep(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Take in all nightly loads, one after another, and report what each changed in the table of first orders."""
-    loads = read_order_loads(spark, data_dir)
+    loads = stored_by_night(read_order_loads(spark, data_dir), new_workspace(spark, "order-loads"))
+    nights = checkpointed(loads.select("loaded_on").distinct())
     table = FirstOrders(spark, path or new_workspace(spark, "first-orders"))
-    for row in loads.select("loaded_on").distinct().orderBy("loaded_on").collect():
+    for row in nights.orderBy("loaded_on").collect():
         table.load(loads, row.loaded_on)
-    return table.changes(loads)
+    return table.changes(nights)
 
 
 FIRST_ORDER_UPKEEP_SQL = """

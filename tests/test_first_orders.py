@@ -94,3 +94,23 @@ def test_a_customer_whose_kept_orders_are_withdrawn_gets_the_next_one(spark, wor
     assert [r.order_id for r in table.current().collect()] == ["O3"]
     assert [(r.added, r.changed, r.customers) for r in table.changes(loads).orderBy("loaded_on").collect()] == [(1, 0, 1), (0, 1, 1)]
     assert table.log().where("loaded_on = '2024-01-06'").count() == 1
+
+
+def test_taking_in_a_night_reads_only_its_own_rows(spark, workdir, monkeypatch):
+    """The nights are mixed in the stored table, and one id has a row in several."""
+    loads = spark.createDataFrame(sorted(made_loads(4), key=lambda r: r[2:3]), LOADS)
+    loads.write.parquet(workdir + "/order_loads.parquet")
+    given = []
+
+    def load(table, rows, night, whole=first_orders.FirstOrders.load):
+        given.append((night, rows))
+        whole(table, rows, night)
+
+    monkeypatch.setattr(first_orders.FirstOrders, "load", load)
+    changes = first_orders.run_first_order_upkeep(spark, workdir).collect()
+    assert sorted(r.loaded_on for r in changes) == [night for night, _ in given] == sorted({r.loaded_on for r in loads.collect()})
+    for night, rows in given:
+        own = rows.where(F.col("loaded_on") == night)
+        assert canonical(own.collect()) == canonical(loads.where(F.col("loaded_on") == night).collect())
+        files = own.select(F.input_file_name().alias("f")).distinct().collect()
+        assert files and all(f"loaded_on={night}" in r.f for r in files)
